@@ -1,0 +1,35 @@
+"""Every job with reference SQL returns exactly the rows that SQL states."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tallystream.plans import bursts, bursts_sql
+from tests.compare import assert_same_rows
+
+CASES = [
+    ("detect_bursts", bursts.run_detect_bursts, bursts_sql.DETECT_BURSTS),
+    ("burst_click_export", bursts.run_burst_click_export, bursts_sql.BURST_CLICK_EXPORT),
+    ("burst_element_lines", bursts.run_burst_element_lines, bursts_sql.BURST_ELEMENT_LINES),
+    ("tick_tags", bursts.run_tick_tags, bursts_sql.TICK_TAGS),
+    ("windowed_tick_counts", bursts.run_windowed_tick_counts, bursts_sql.WINDOWED_TICK_COUNTS),
+    ("dedup_ticks", bursts.run_dedup_ticks, bursts_sql.DEDUP_TICKS),
+    ("detect_bursts_deduplicated", bursts.run_detect_bursts_deduplicated, bursts_sql.DETECT_BURSTS_DEDUPLICATED),
+    ("late_tick_audit", bursts.run_late_tick_audit, bursts_sql.LATE_TICK_AUDIT),
+    ("sliding_bursts", bursts.run_sliding_bursts, bursts_sql.SLIDING_BURSTS),
+    ("session_bursts", bursts.run_session_bursts, bursts_sql.SESSION_BURSTS),
+    ("burst_episodes", bursts.run_burst_episodes, bursts_sql.BURST_EPISODES),
+    ("burst_top_keys", bursts.run_burst_top_keys, bursts_sql.BURST_TOP_KEYS),
+    ("burst_rollup", bursts.run_burst_rollup, bursts_sql.BURST_ROLLUP),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+    table_dir = os.path.join(data_dir, folder)
+    if not os.path.isdir(table_dir):
+        pytest.skip(f"{table_dir} missing")
+    assert_same_rows(job(spark, table_dir), sql, table_dir)
