@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tallystream.plans import bursts, bursts_sql
+from tallystream.plans import bursts, bursts_sql, polls, polls_sql
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -23,6 +23,14 @@ CASES = [
     ("burst_episodes", bursts.run_burst_episodes, bursts_sql.BURST_EPISODES),
     ("burst_top_keys", bursts.run_burst_top_keys, bursts_sql.BURST_TOP_KEYS),
     ("burst_rollup", bursts.run_burst_rollup, bursts_sql.BURST_ROLLUP),
+    ("tally_votes", polls.run_tally_votes, polls_sql.TALLY_VOTES),
+    ("decide_contests", polls.run_decide_contests, polls_sql.DECIDE_CONTESTS),
+    ("heavy_voters", polls.run_heavy_voters, polls_sql.HEAVY_VOTERS),
+    ("latest_vote_tally", polls.run_latest_vote_tally, polls_sql.LATEST_VOTE_TALLY),
+    ("hourly_vote_tally", polls.run_hourly_vote_tally, polls_sql.HOURLY_VOTE_TALLY),
+    ("unknown_choice_votes", polls.run_unknown_choice_votes, polls_sql.UNKNOWN_CHOICE_VOTES),
+    ("sms_log_duplicates", polls.run_sms_log_duplicates, polls_sql.SMS_LOG_DUPLICATES),
+    ("vote_surges", polls.run_vote_surges, polls_sql.VOTE_SURGES),
 ]
 
 
