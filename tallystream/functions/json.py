@@ -45,7 +45,7 @@ def member(obj: Column | str, name: str, ignore_case: bool = False) -> Column:
         hits = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(name.lower()))
     else:
         hits = F.filter(entries, lambda e: e["key"] == F.lit(name))
-    return F.element_at(hits, -1)["value"]
+    return F.try_element_at(hits, F.lit(-1))["value"]
 
 
 def has_member(obj: Column | str, name: str, ignore_case: bool = False) -> Column:
