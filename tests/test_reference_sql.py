@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tallystream.plans import bursts, bursts_sql, polls, polls_sql
+from tallystream.plans import bursts, bursts_sql, game, game_sql, polls, polls_sql
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -31,6 +31,11 @@ CASES = [
     ("unknown_choice_votes", polls.run_unknown_choice_votes, polls_sql.UNKNOWN_CHOICE_VOTES),
     ("sms_log_duplicates", polls.run_sms_log_duplicates, polls_sql.SMS_LOG_DUPLICATES),
     ("vote_surges", polls.run_vote_surges, polls_sql.VOTE_SURGES),
+    ("match_typed_words", game.run_match_typed_words, game_sql.MATCH_TYPED_WORDS),
+    ("unmatched_spawns", game.run_unmatched_spawns, game_sql.UNMATCHED_SPAWNS),
+    ("session_scores", game.run_session_scores, game_sql.SESSION_SCORES),
+    ("word_difficulty", game.run_word_difficulty, game_sql.WORD_DIFFICULTY),
+    ("near_miss_attempts", game.run_near_miss_attempts, game_sql.NEAR_MISS_ATTEMPTS),
 ]
 
 
