@@ -56,7 +56,7 @@ def unmatched(spawns: DataFrame, found: DataFrame, ttl_ms: int = TTL_MS) -> Data
         "spawn_id", "session_id", "word", F.col("spawn_id").alias("entry_id"),
         F.col("spawned_at").alias("entry_ts"),
     )
-    gaps = next_entry_gap(entries, ["session_id", "word"])
+    gaps = next_entry_gap(entries, ["session_id", "word"], ttl_ms * MICROS_PER_MILLI)
     left = gaps.join(found.select("spawn_id"), "spawn_id", "left_anti")
     replaced = F.col("next_gap_us").isNotNull() & (F.col("next_gap_us") < ttl_ms * MICROS_PER_MILLI)
     return left.select(
@@ -233,7 +233,7 @@ def hit_model(features: DataFrame, holdout_share: float = 0.2, seed: int = 99) -
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw").transform(split)
     train = assembled.where(~F.col("_holdout"))
     scaler = StandardScaler(inputCol="_raw", outputCol="features").fit(train)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50).fit(
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25).fit(
         scaler.transform(train)
     )
     held = model.transform(scaler.transform(assembled.where(F.col("_holdout"))))

@@ -7,6 +7,7 @@ tab's two latest exports.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,11 +67,16 @@ def all_tabs_to_json(exports: DataFrame, out: str) -> DataFrame:
     into a number.
     """
     spark = exports.sparkSession
-    recs = records(parsed(latest_exports(exports)))
-    good = recs.where(F.col("record").isNotNull()).select("record_no", "record", *TAB)
-    bad = recs.where(F.col("record").isNull()).select("record_no", "fields", "expected", *TAB)
-    good.write.mode("errorifexists").partitionBy(*TAB).parquet(f"{out}/records")
-    bad.write.mode("errorifexists").partitionBy(*TAB).parquet(f"{out}/set_aside")
+    # Parsed once for both writes; a lost cached block is recomputed from
+    # the exports, so the cache is only a shortcut.
+    recs = records(parsed(latest_exports(exports))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = recs.where(F.col("record").isNotNull()).select("record_no", "record", *TAB)
+        bad = recs.where(F.col("record").isNull()).select("record_no", "fields", "expected", *TAB)
+        good.write.mode("errorifexists").partitionBy(*TAB).parquet(f"{out}/records")
+        bad.write.mode("errorifexists").partitionBy(*TAB).parquet(f"{out}/set_aside")
+    finally:
+        recs.unpersist()
     back = spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records")
     return back.select(*TAB, "record_no", "record")
 
