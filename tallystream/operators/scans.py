@@ -147,3 +147,58 @@ def prefix_max_before(
     return local.join(F.broadcast(part_before), "_part").select(
         order, F.greatest("_lb", "_pb").alias("before")
     )
+
+
+def chain_steps(
+    df: DataFrame,
+    keys: Sequence[str],
+    t: str,
+    row_id: str,
+    max_gap: int,
+) -> DataFrame:
+    """Link each row to the one before it and to the first row of its chain.
+
+    Rows of a key are taken in (``t``, ``row_id``) order; ``t`` is a long. A
+    row continues a chain when the row before it is at most ``max_gap``
+    earlier. Adds ``_gap`` (``t`` minus the previous row's ``t``; null for a
+    key's first row) and ``_chain_first`` (``row_id`` of the chain's first
+    row). Window partitions are (key, bucket ``max_gap`` wide); the per-key
+    steps run on one summary row per bucket, so a key's row count never
+    lands in one partition.
+    """
+    keys = list(keys)
+    width = max_gap + 1
+    rows = df.withColumn("_b", floor_div(t, width))
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(t, row_id)
+    rows = rows.withColumn("_prev_in", F.lag(t).over(in_bucket))
+    summary = rows.groupBy(*keys, "_b").agg(F.max(t).alias("_bmax"))
+    by_key = Window.partitionBy(*keys).orderBy("_b")
+    summary = summary.select(*keys, "_b", F.lag("_bmax").over(by_key).alias("_prev_b"))
+    renamed = {c: f"_s{i}" for i, c in enumerate([*keys, "_b"])}
+    right = summary.select(*[F.col(c).alias(renamed[c]) for c in [*keys, "_b"]], "_prev_b")
+    cond = None
+    for c in [*keys, "_b"]:
+        part = F.col(c).eqNullSafe(F.col(renamed[c]))
+        cond = part if cond is None else cond & part
+    linked = rows.join(right, cond).drop(*renamed.values())
+    linked = linked.withColumn("_gap", F.col(t) - F.coalesce("_prev_in", "_prev_b")).drop("_prev_in", "_prev_b")
+    starts_chain = F.col("_gap").isNull() | (F.col("_gap") > F.lit(max_gap))
+    linked = linked.withColumn("_start_id", F.when(starts_chain, F.col(row_id)))
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    linked = linked.withColumn("_first_in", F.last("_start_id", ignorenulls=True).over(running))
+    last_start = linked.groupBy(*keys, "_b").agg(
+        F.max_by("_start_id", F.when(F.col("_start_id").isNotNull(), F.struct(t, row_id))).alias("_bstart")
+    )
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    last_start = last_start.select(
+        *keys, "_b", F.last("_bstart", ignorenulls=True).over(before).alias("_start_before")
+    )
+    right2 = last_start.select(*[F.col(c).alias(renamed[c]) for c in [*keys, "_b"]], "_start_before")
+    cond2 = None
+    for c in [*keys, "_b"]:
+        part = F.col(c).eqNullSafe(F.col(renamed[c]))
+        cond2 = part if cond2 is None else cond2 & part
+    out = linked.join(right2, cond2).drop(*renamed.values())
+    return out.withColumn("_chain_first", F.coalesce("_first_in", "_start_before")).drop(
+        "_b", "_start_id", "_first_in", "_start_before"
+    )

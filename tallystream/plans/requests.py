@@ -8,12 +8,13 @@ to the message log while setting aside the rest with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.functions.json import OBJECT_OF_VARIANT, last_entries, member, parse_object, strict_long
 from tallystream.functions.time import MICROS_PER_MILLI, MICROS_PER_SECOND, epoch_micros, floor_div
 from tallystream.functions.url import param, raw_param
+from tallystream.operators.scans import chain_steps
 from tallystream.session import fresh_dir, use_utc
 from tallystream.sources.sinks import append_rows
 from tallystream.sources.tables import SCHEMAS, columns, read_table
@@ -144,26 +145,18 @@ def retries(requests: DataFrame, window_s: int = 30) -> DataFrame:
     group, taken by (received_at, request_id), a request is a retry when the
     one before it came at most ``window_s`` earlier; ``original_id`` is the
     first request of the chain of retries, ``gap_ms`` the time since the
-    request before it.
+    request before it. The chains are built by ``chain_steps``, whose
+    windows cover one retry window of one group at a time.
     """
-    group = Window.partitionBy("url", "body").orderBy("received_at", "request_id")
-    us = epoch_micros("received_at")
-    stepped = requests.select(
-        "request_id",
-        "url",
-        "body",
-        "received_at",
-        (us - F.lag(us).over(group)).alias("_gap_us"),
+    timed = requests.select(
+        "request_id", "url", "body", epoch_micros("received_at").alias("_us")
     )
-    is_retry = F.col("_gap_us").isNotNull() & (F.col("_gap_us") <= window_s * MICROS_PER_SECOND)
-    chained = stepped.withColumn("_retry", is_retry).withColumn(
-        "original_id",
-        F.last(F.when(~F.col("_retry"), F.col("request_id")), ignorenulls=True).over(
-            group.rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    return chained.where("_retry").select(
-        "request_id", "original_id", floor_div("_gap_us", MICROS_PER_MILLI).alias("gap_ms")
+    linked = chain_steps(timed, ["url", "body"], "_us", "request_id", window_s * MICROS_PER_SECOND)
+    retried = linked.where(F.col("_gap").isNotNull() & (F.col("_gap") <= window_s * MICROS_PER_SECOND))
+    return retried.select(
+        "request_id",
+        F.col("_chain_first").alias("original_id"),
+        floor_div("_gap", MICROS_PER_MILLI).alias("gap_ms"),
     )
 
 
