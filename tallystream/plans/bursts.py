@@ -318,14 +318,22 @@ def run_burst_rollup(spark: SparkSession, root: str) -> DataFrame:
     return burst_rollup(_ticks(spark, root))
 
 
-def key_cardinality(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct keys per UTC hour (HyperLogLog++, ``rsd`` error)."""
+def key_cardinality(ticks: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct keys per UTC hour.
+
+    By default the count is exact: Spark dedups (hour, key) pairs map-side,
+    shuffles the distinct pairs once and counts them, with no per-group
+    state. Pass ``rsd`` to use a HyperLogLog++ sketch instead when the
+    distinct pairs would dwarf the sketches; small groups then carry the
+    sketch's error too.
+    """
     hour_us = 3600 * 1_000_000
+    distinct = F.count_distinct("key") if rsd is None else F.approx_count_distinct("key", rsd)
     return (
         timed(ticks)
         .where(F.col("key").isNotNull())
         .groupBy(micros_to_ts(tumble_start_us("event_time", hour_us // 1000)).alias("hour_start"))
-        .agg(F.approx_count_distinct("key", rsd).alias("keys_estimate"))
+        .agg(distinct.alias("keys_estimate"))
     )
 
 

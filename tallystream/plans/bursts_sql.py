@@ -168,3 +168,17 @@ sized AS (
 SELECT CAST(size_ms AS BIGINT) AS size_ms, key, make_timestamp(s) AS window_start, count(*) AS ticks
 FROM sized GROUP BY ALL HAVING count(*) >= 2
 """
+
+# The exact answers; the jobs compute them exactly by default.
+APPROX_KEY_CARDINALITY = f"""
+WITH {_TIMED}
+SELECT make_timestamp(us - (((us % 3600000000) + 3600000000) % 3600000000)) AS hour_start,
+       count(DISTINCT key) AS keys_estimate
+FROM timed WHERE key IS NOT NULL GROUP BY 1
+"""
+
+APPROX_HEAVY_KEYS = """
+WITH keyed AS (SELECT key FROM ticks WHERE key IS NOT NULL)
+SELECT key, count(*) AS clicks_estimate FROM keyed GROUP BY key
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM keyed)
+"""

@@ -156,13 +156,19 @@ def run_hourly_vote_tally(spark: SparkSession, root: str) -> DataFrame:
     return hourly_tally(_log(spark, root))
 
 
-def distinct_voters(log: DataFrame, rsd: float = 0.01, keyword: str = KEYWORD) -> DataFrame:
-    """Estimated distinct phone numbers per choice (HyperLogLog++)."""
+def distinct_voters(log: DataFrame, rsd: float | None = None, keyword: str = KEYWORD) -> DataFrame:
+    """Distinct phone numbers per choice.
+
+    Exact by default (a two-phase distinct aggregation); pass ``rsd`` for a
+    HyperLogLog++ estimate when the (choice, number) pairs are too many to
+    shuffle.
+    """
+    distinct = F.count_distinct("telnumber") if rsd is None else F.approx_count_distinct("telnumber", rsd)
     return (
         votes(log, keyword)
         .where(F.col("telnumber").isNotNull())
         .groupBy(F.col("choice").alias("message"))
-        .agg(F.approx_count_distinct("telnumber", rsd).alias("voters_estimate"))
+        .agg(distinct.alias("voters_estimate"))
     )
 
 

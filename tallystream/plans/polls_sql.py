@@ -79,3 +79,10 @@ SELECT choice AS message,
        count(*) AS votes
 FROM votes GROUP BY ALL HAVING count(*) >= 20
 """
+
+# The exact answer; the job counts distinct numbers exactly by default.
+APPROX_DISTINCT_VOTERS = f"""
+WITH {_VOTES}
+SELECT choice AS message, count(DISTINCT telnumber) AS voters_estimate
+FROM votes WHERE telnumber IS NOT NULL GROUP BY choice
+"""

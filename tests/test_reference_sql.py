@@ -23,7 +23,10 @@ CASES = [
     ("burst_episodes", bursts.run_burst_episodes, bursts_sql.BURST_EPISODES),
     ("burst_top_keys", bursts.run_burst_top_keys, bursts_sql.BURST_TOP_KEYS),
     ("burst_rollup", bursts.run_burst_rollup, bursts_sql.BURST_ROLLUP),
+    ("approx_key_cardinality", bursts.run_approx_key_cardinality, bursts_sql.APPROX_KEY_CARDINALITY),
+    ("approx_heavy_keys", bursts.run_approx_heavy_keys, bursts_sql.APPROX_HEAVY_KEYS),
     ("tally_votes", polls.run_tally_votes, polls_sql.TALLY_VOTES),
+    ("approx_distinct_voters", polls.run_approx_distinct_voters, polls_sql.APPROX_DISTINCT_VOTERS),
     ("decide_contests", polls.run_decide_contests, polls_sql.DECIDE_CONTESTS),
     ("heavy_voters", polls.run_heavy_voters, polls_sql.HEAVY_VOTERS),
     ("latest_vote_tally", polls.run_latest_vote_tally, polls_sql.LATEST_VOTE_TALLY),
