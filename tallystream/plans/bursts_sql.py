@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact burst jobs.
+"""Independent SQL (DuckDB dialect) stating the results of the exact burst jobs.
 
 Each statement reads the raw tables as views of the same names and states
 the job's result independently of the Spark plan; tests compare the two.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact typing-game jobs."""
+"""Independent SQL (DuckDB dialect) stating the results of the exact typing-game jobs."""
 
 _MATCHES = """
 events AS (

@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the exact poll jobs."""
+"""Independent SQL (DuckDB dialect) stating the results of the exact poll jobs."""
 
 # Full Unicode lower-casing maps U+0130 to 'i' plus U+0307; DuckDB's lower()
-# maps it to a plain 'i', so the reference SQL spells that mapping out.
+# maps it to a plain 'i', so this SQL spells that mapping out.
 _VOTES = """
 lowered AS (
   SELECT date, telnumber, message, lower(replace(message, 'İ', 'i̇')) AS low

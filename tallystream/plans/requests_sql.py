@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact request jobs."""
+"""Independent SQL (DuckDB dialect) stating the results of the exact request jobs."""
 
 REQUEST_RETRIES = """
 WITH ordered AS (

@@ -46,7 +46,7 @@ def brute_param(url: str, name: str):
     return None
 
 
-def test_contract_examples(spark):
+def test_documented_examples(spark):
     # Made-up request targets covering each parsing rule.
     urls = [
         (1, "/?message=BDXIO+A1&telnumber=%2B000"),
@@ -139,6 +139,6 @@ def test_body_counts(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_retries_match_reference_sql(spark, data_dir, folder):
+def test_retries_match_sql(spark, data_dir, folder):
     table_dir = os.path.join(data_dir, folder)
     assert_same_rows(rq.run_request_retries(spark, table_dir), requests_sql.REQUEST_RETRIES, table_dir)

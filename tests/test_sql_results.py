@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows that SQL states."""
+"""Every job with independent SQL returns exactly the rows that SQL states."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+def test_job_matches_sql(spark, data_dir, folder, name, job, sql):
     table_dir = os.path.join(data_dir, folder)
     if not os.path.isdir(table_dir):
         pytest.skip(f"{table_dir} missing")
