@@ -5,7 +5,7 @@ no window partition holds more than one gap's worth of distinct times; the
 per-key steps then run on per-bucket summaries and run boundaries only,
 whose number is bounded by the time span rather than by the row count.
 
-``prefix_max_before`` is a two-level parallel scan: range partitions are
+``with_max_before`` is a two-level parallel scan: range partitions are
 scanned locally, and the few partition maxima are combined in one small,
 broadcast table.
 """
@@ -114,38 +114,52 @@ def time_runs(
     return runs.where("_start").drop("_start")
 
 
-def prefix_max_before(
-    df: DataFrame, order: str, value: str, partitions: int
-) -> DataFrame:
-    """``order, before``: the max of ``value`` over rows with a smaller ``order``.
+def range_part(df: DataFrame, order: str, partitions: int) -> Column:
+    """Deterministic range-partition index of ``order`` (a long) for each row.
 
-    Rows with equal ``order`` do not see each other; ``before`` is null when no
-    earlier row has a non-null value. Equal orders are first collapsed, then
-    range partitioned; each partition is scanned on its own and offset by the
-    maximum of all lower partitions.
+    The ``partitions - 1`` bounds are approximate quantiles, computed once
+    and inlined as literals, so every branch of a plan that uses the index
+    agrees on it (a sampled range exchange is re-sampled per use). Equal
+    values always share an index, and indexes follow the order of values.
     """
-    per_order = df.groupBy(order).agg(F.max(value).alias("_m"))
-    ranged = per_order.repartitionByRange(partitions, order).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    part_max = ranged.groupBy("_part").agg(F.max("_m").alias("_pm"))
+    probs = [i / partitions for i in range(1, partitions)]
+    bounds = sorted({int(b) for b in df.approxQuantile(order, probs, 1.0 / (10 * partitions))})
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(order)))
+
+
+def with_max_before(
+    df: DataFrame, order: str, value: str, partitions: int, out: str = "before"
+) -> DataFrame:
+    """Add ``out``: the max of ``value`` over rows with a smaller ``order``.
+
+    ``order`` must be a long. Rows with equal ``order`` do not see each
+    other; ``out`` is null when no earlier row has a non-null value. Rows
+    are split into ranges of ``order`` (equal values stay together), each
+    range is scanned with a ``RANGE`` frame ending just before the current
+    value, and every row is offset by the maximum of all lower ranges, a
+    table of at most ``partitions`` rows that is broadcast.
+    """
+    ranged = df.withColumn("_part", range_part(df, order, partitions))
+    part_max = ranged.groupBy("_part").agg(F.max(value).alias("_pm"))
     part_before = part_max.select(
         "_part",
         F.max("_pm")
         .over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_pb"),
     )
-    local = ranged.select(
-        order,
-        "_part",
-        F.max("_m")
-        .over(
-            Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        .alias("_lb"),
+    local = ranged.withColumn(
+        "_lb",
+        F.max(value).over(
+            Window.partitionBy("_part").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        ),
     )
-    return local.join(F.broadcast(part_before), "_part").select(
-        order, F.greatest("_lb", "_pb").alias("before")
+    # At most ``partitions`` rows: safe to copy to every executor.
+    return (
+        local.join(F.broadcast(part_before), "_part")
+        .withColumn(out, F.greatest("_lb", "_pb"))
+        .drop("_part", "_lb", "_pb")
     )
 
 

@@ -27,7 +27,7 @@ from tallystream.functions.time import (
     result_time_us,
     tumble_start_us,
 )
-from tallystream.operators.scans import prefix_max_before, time_runs
+from tallystream.operators.scans import time_runs, with_max_before
 from tallystream.operators.udf import flat_map
 from tallystream.operators.windows import (
     distinct_windowed_counts,
@@ -204,17 +204,17 @@ def late_ticks(
     """
     spark = ticks.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    before = prefix_max_before(
-        ticks.select("arrival_time", "event_time"), "arrival_time", "event_time", parts
-    )
     size_us, delay_us = size_ms * MICROS_PER_MILLI, delay_ms * MICROS_PER_MILLI
-    joined = ticks.join(before, "arrival_time")
-    wm_us = epoch_micros("before") - F.lit(delay_us)
     ev_us = epoch_micros("event_time")
-    late = joined.where(
-        F.col("event_time").isNotNull()
-        & F.col("before").isNotNull()
-        & (floor_to(ev_us, size_us) + F.lit(size_us) <= wm_us)
+    scanned = with_max_before(
+        ticks.withColumn("_arrival_us", epoch_micros("arrival_time")).withColumn("_ev_us", ev_us),
+        "_arrival_us", "_ev_us", parts, "_before_us",
+    )
+    wm_us = F.col("_before_us") - F.lit(delay_us)
+    late = scanned.where(
+        F.col("_ev_us").isNotNull()
+        & F.col("_before_us").isNotNull()
+        & (floor_to("_ev_us", size_us) + F.lit(size_us) <= wm_us)
     )
     return late.select(
         "tick_id",
@@ -222,7 +222,7 @@ def late_ticks(
         "event_time",
         "arrival_time",
         micros_to_ts(wm_us).alias("watermark"),
-        floor_div(wm_us - ev_us, MICROS_PER_MILLI).alias("behind_ms"),
+        floor_div(wm_us - F.col("_ev_us"), MICROS_PER_MILLI).alias("behind_ms"),
     ).orderBy("arrival_time", "tick_id")
 
 

@@ -11,7 +11,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallystream.operators.scans import chain_steps, prefix_max_before, time_runs
+from tallystream.operators.scans import chain_steps, time_runs, with_max_before
 
 
 def _rows(seed: int, n: int = 3000):
@@ -66,7 +66,7 @@ def test_chain_steps(spark, seed):
     assert got == want
 
 
-def test_prefix_max_before(spark):
+def test_max_before(spark):
     rnd = random.Random(5)
     rows = [(rnd.randint(0, 400), rnd.choice([None, rnd.randint(-50, 1000)])) for _ in range(2000)]
     want = {}
@@ -74,5 +74,6 @@ def test_prefix_max_before(spark):
         earlier = [v for o, v in rows if o < order and v is not None]
         want[order] = max(earlier) if earlier else None
     df = spark.createDataFrame(rows, "o long, v long")
-    got = {r.o: r.before for r in prefix_max_before(df, "o", "v", 7).collect()}
-    assert got == want
+    got = with_max_before(df, "o", "v", 7).collect()
+    assert len(got) == len(rows)
+    assert all(r.before == want[r.o] for r in got)
