@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystream.session import fresh_dir, use_utc
 from tallystream.sources.sheets import TAB, canonical_json_record, latest_exports, parsed, records
+from tallystream.sources.sinks import append_rows
 from tallystream.sources.tables import columns, read_table
 
 
@@ -47,7 +48,10 @@ def run_sheet_to_json(spark: SparkSession, root: str, spreadsheet_id: str | None
     exports = _exports(spark, root)
     if spreadsheet_id is None or sheet_id is None:
         spreadsheet_id, sheet_id = first_tab(exports)
-    good, _ = tab_to_json(exports, spreadsheet_id, sheet_id)
+    good, bad = tab_to_json(exports, spreadsheet_id, sheet_id)
+    out = fresh_dir(spark, "sheet_to_json")
+    append_rows(bad, "set_aside_sheet_records", columns("record_no bigint, fields int, expected int"),
+                f"{out}/set_aside")
     return good
 
 
