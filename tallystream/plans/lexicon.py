@@ -9,7 +9,7 @@ by the happiness of its words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.text import word_tokens
@@ -255,3 +255,24 @@ def happs_deciles(word_list: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def run_approx_happs_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return happs_deciles(current_word_list(_pages(spark, root)))
+
+
+def word_list_history(entries: DataFrame) -> DataFrame:
+    """Every fetch of every word with its score change since the previous fetch.
+
+    Fetches of a word are ordered by (fetched_at, page_id, position); the
+    window per word holds one row per fetch of that word, which grows with
+    the number of crawls, not with the size of the list.
+    """
+    order = Window.partitionBy("word").orderBy("fetched_at", "page_id", "position")
+    previous = F.lag("happs").over(order)
+    return entries.select(
+        "word", "page_id", "fetched_at", "position", "happs",
+        F.row_number().over(order).cast("long").alias("fetch_no"),
+        previous.alias("previous_happs"),
+        (F.col("happs") - previous).alias("change"),
+    )
+
+
+def run_word_list_history(spark: SparkSession, root: str) -> DataFrame:
+    return word_list_history(pages_source.entries(_pages(spark, root)))

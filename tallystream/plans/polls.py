@@ -211,3 +211,36 @@ def vote_surges(log: DataFrame, threshold: int = 20, keyword: str = KEYWORD) ->
 
 def run_vote_surges(spark: SparkSession, root: str) -> DataFrame:
     return vote_surges(_log(spark, root))
+
+
+def late_votes(log: DataFrame, delay_s: int = 4 * 3600, keyword: str = KEYWORD,
+               partitions: int | None = None) -> DataFrame:
+    """Votes a stream with a ``delay_s`` watermark on ``date`` would drop.
+
+    The log is taken in stored order (file order, numbered without a
+    shuffle). A row's watermark is the largest ``date`` among rows stored
+    before it, minus the delay; a vote is late when the end of its minute is
+    at or before that watermark. The running maximum is a two-level scan
+    over ranges of the stored position.
+    """
+    from tallystream.operators.scans import with_max_before
+
+    spark = log.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = log.withColumn("position", F.monotonically_increasing_id())
+    scanned = with_max_before(stored, "position", "date", parts, "_before")
+    watermark = F.col("_before") - F.lit(delay_s)
+    minute_end = floor_to("date", 60) + F.lit(60)
+    late = scanned.where(
+        is_vote("message", keyword) & F.col("_before").isNotNull() & (minute_end <= watermark)
+    )
+    return late.select(
+        "position", "date", "telnumber", "message",
+        normalize_choice("message", keyword).alias("choice"),
+        watermark.alias("watermark_date"),
+        (watermark - F.col("date")).alias("behind_s"),
+    )
+
+
+def run_late_vote_audit(spark: SparkSession, root: str) -> DataFrame:
+    return late_votes(_log(spark, root))
