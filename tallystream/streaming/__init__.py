@@ -5,7 +5,21 @@ checkpoint folders, starts the query and returns the ``StreamingQuery``.
 Sinks are exactly once: file sinks keep their own commit log, and
 ``foreachBatch`` writers store each micro-batch under its batch id, so a
 batch replayed after a restart replaces its own output instead of adding to
-it. Stateful queries keep their state in the checkpoint folder; for large
-state set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
-provider before the first run.
+it. Stateful queries keep their state in the checkpoint folder;
+``use_rocksdb_state`` moves it to RocksDB for large state.
 """
+
+from pyspark.sql import SparkSession
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk, with changelog checkpoints.
+
+    State then lives off the JVM heap and only changes are uploaded per
+    micro-batch. A checkpoint keeps the provider it was started with, so
+    call this before a query's first run.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")

@@ -4,8 +4,8 @@ Events are grouped by (session, text) and handled by a stateful pandas
 function. Each key buffers its events until the watermark passes them and
 only then applies them in event-time order (drops before keystrokes at
 equal times, then by id), so the outcome does not depend on how rows fall
-into micro-batches. Event-time timeouts wake a key when its buffered
-events become final or its live word expires.
+into micro-batches. An event-time timeout wakes a key once its buffered
+events are final and its newest word has expired.
 """
 
 from __future__ import annotations
@@ -66,19 +66,22 @@ def advance(key, batches: Iterator[pd.DataFrame], state: GroupState, ttl_us: int
             [e[0] for e in pending], [e[1] for e in pending], [e[2] for e in pending],
             cur_id, cur_us, consumed,
         ))
-        wake = [pending[0][0] // 1000] if pending else []
-        if cur_id is not None:
-            wake.append((cur_us + ttl_us) // 1000)
-        state.setTimeoutTimestamp(max(min(wake), wm_ms + 1))
+        # Wake once, when every buffered event is final and the newest word
+        # has expired, unless new events for the key arrive first.
+        newest = max([cur_us or 0] + [e[0] for e in pending if e[1] == 0])
+        last = pending[-1][0] if pending else 0
+        state.setTimeoutTimestamp(max(last // 1000, (newest + ttl_us) // 1000, wm_ms + 1))
     else:
         state.remove()
-    yield pd.DataFrame(
-        {
-            "spawn_id": pd.array([o[0] for o in out], dtype="Int64"),
-            "outcome": [o[1] for o in out],
-            "attempt_id": pd.array([o[2] for o in out], dtype="Int64"),
-        }
-    )
+    if out:
+        spawn_ids, outcomes, attempt_ids = zip(*out)
+        yield pd.DataFrame(
+            {
+                "spawn_id": pd.array(spawn_ids, dtype="Int64"),
+                "outcome": list(outcomes),
+                "attempt_id": pd.array(attempt_ids, dtype="Int64"),
+            }
+        )
 
 
 def word_outcomes(spawns: DataFrame, attempts: DataFrame, delay: str = "10 seconds") -> DataFrame:
