@@ -108,3 +108,34 @@ def records(parsed_exports: DataFrame) -> DataFrame:
         "record",
         F.when(F.col("fields") == F.col("expected"), json_record(F.col("header"), F.col("_fields"))),
     )
+
+
+def scan_sheet(spark, root: str, schema, spreadsheet_id: str, sheet_id: str) -> DataFrame:
+    """Rows of one tab from a folder store of CSV files.
+
+    The store is laid out as ``root/spreadsheet_id=…/sheet_id=…/*.csv`` with
+    a header line in each file. Both ids are declared as text (so '00' stays
+    '00') and the equality filters prune every other folder before any file
+    is opened.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    full = StructType(
+        list(schema.fields)
+        + [StructField("spreadsheet_id", StringType()), StructField("sheet_id", StringType())]
+    )
+    table = (
+        spark.read.schema(full)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("mode", "FAILFAST")
+        .csv(root)
+    )
+    return table.where(
+        (F.col("spreadsheet_id") == spreadsheet_id) & (F.col("sheet_id") == sheet_id)
+    ).drop("spreadsheet_id", "sheet_id")
+
+
+def rows_to_json(df: DataFrame) -> DataFrame:
+    """``record``: one JSON object per row, null fields written as null."""
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))

@@ -213,3 +213,35 @@ def test_message_scores_match_brute_force(spark, data_dir):
         for r in lx.run_message_happiness(spark, root).collect()
     )
     assert got == want
+
+
+def test_hand_built_page(spark):
+    # A made-up page: capitalized keys, an unknown key, a null rank, a
+    # repeated name (the last wins) and values on each bound.
+    body = (
+        '{"Meta": {"limit": 6, "Next": null, "offset": 0, "total_count": 6}, "objects": ['
+        '{"word": "sun", "happs": 8.0, "rank": 10, "stdDev": 1.0, "extra": "x"},'
+        '{"Word": "joy", "Happs": 5.25, "Rank": 1499, "StdDev": 1.75, "GooogleBooksRank": 7},'
+        '{"word": "sea", "happs": 6.0, "rank": null, "stdDev": 1.0, "googleBooksRank": 3, "gooogleBooksRank": 9},'
+        '{"word": "flat", "happs": 5.0, "rank": 20, "stdDev": 1.0},'
+        '{"word": "rare", "happs": 7.0, "rank": 1500, "stdDev": 1.0},'
+        '{"word": "mixed", "happs": 7.0, "rank": 30, "stdDev": 2.0, "WORD": "mixed2"}]}'
+    )
+    pages = spark.createDataFrame(
+        [(1, dt_now(), body), (2, dt_now(), '{"meta": {}, "objects": []}'), (3, dt_now(), '{"meta": {"limit": 1')],
+        "page_id long, fetched_at timestamp, body string",
+    )
+    entries = {r.word: r for r in src.entries(pages).collect()}
+    assert set(entries) == {"sun", "joy", "sea", "flat", "rare", "mixed2"}
+    assert entries["sea"].rank == 0 and entries["sea"].google_books_rank == 3
+    assert entries["joy"].google_books_rank == 7 and entries["joy"].text == ""
+    assert {r.word for r in lx.happy(src.entries(pages)).collect()} == {"sun", "joy", "sea"}
+    meta = {r.page_id: r for r in src.page_meta(pages).collect()}
+    assert set(meta) == {1, 2} and meta[2].objects == 0 and meta[1].next == ""
+    assert [r.page_id for r in src.invalid_pages(pages).collect()] == [3]
+
+
+def dt_now():
+    import datetime as dt
+
+    return dt.datetime(2024, 1, 1)
