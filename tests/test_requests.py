@@ -142,3 +142,37 @@ def test_body_counts(spark):
 def test_retries_match_sql(spark, data_dir, folder):
     table_dir = os.path.join(data_dir, folder)
     assert_same_rows(rq.run_request_retries(spark, table_dir), requests_sql.REQUEST_RETRIES, table_dir)
+
+
+def brute_parts(body):
+    if body is None:
+        return None
+    try:
+        doc = json.loads(body, object_pairs_hook=_pairs)
+    except ValueError:
+        return None
+    if not (isinstance(doc, tuple) and doc[0] == "obj"):
+        return None
+    value = dict(doc[1]).get("parts", KeyError)
+    if value is KeyError:
+        return None
+    if value is None:
+        text = None
+    elif isinstance(value, str):
+        text = value
+    else:
+        text = json.dumps(value, separators=(",", ":"))
+    number = 0
+    if text is not None and re.fullmatch(r"[+-]?[0-9]+", text):
+        n = int(text)
+        number = n if -(2**63) <= n < 2**63 else 0
+    return text, number
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_body_counts_match_brute_force(spark, data_dir, folder):
+    table_dir = os.path.join(data_dir, folder)
+    raw = spark.read.parquet(f"{table_dir}/sms_requests.parquet").select("request_id", "body").collect()
+    want = {r.request_id: brute_parts(r.body) for r in raw if brute_parts(r.body) is not None}
+    got = {r.request_id: (r.parts_text, r.parts) for r in rq.run_coerce_body_counts(spark, table_dir).collect()}
+    assert got == want
