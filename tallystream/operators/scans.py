@@ -37,10 +37,14 @@ def time_runs(
     """
     keys = list(keys)
     w = F.col(weight) if weight else F.lit(1)
+    # One shuffle on (key, bucket) serves the dedup of equal times, the
+    # in-bucket window and the bucket summary below.
     pts = (
-        points.groupBy(*keys, F.col(t).alias("_t"))
-        .agg(F.sum(w).cast("long").alias("_w"))
+        points.select(*keys, F.col(t).alias("_t"), w.alias("_w0"))
         .withColumn("_b", floor_div("_t", gap))
+        .repartition(*keys, "_b")
+        .groupBy(*keys, "_b", "_t")
+        .agg(F.sum("_w0").cast("long").alias("_w"))
     )
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t")
     pts = pts.select(

@@ -233,7 +233,7 @@ def hit_model(features: DataFrame, holdout_share: float = 0.2, seed: int = 99) -
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw").transform(split)
     train = assembled.where(~F.col("_holdout"))
     scaler = StandardScaler(inputCol="_raw", outputCol="features").fit(train)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25).fit(
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15).fit(
         scaler.transform(train)
     )
     held = model.transform(scaler.transform(assembled.where(F.col("_holdout"))))

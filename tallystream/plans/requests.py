@@ -8,6 +8,7 @@ to the message log while setting aside the rest with a reason.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +48,8 @@ def _reason(url: str, name: str):
     )
 
 
-def log_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split requests into message-log rows and set-aside requests.
-
-    Log rows are ``date, telnumber, message`` with ``date`` the arrival in
-    whole epoch seconds (rounded down); retries are kept, as every request is
-    a message. A request missing either value is set aside with its id and
-    the reason.
-    """
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """Requests with their log columns, a ``usable`` flag and a ``reason``."""
     parsed = requests.select(
         "request_id",
         "url",
@@ -63,36 +58,59 @@ def log_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         param("url", "message").alias("message"),
     )
     usable = F.col("message").isNotNull() & F.col("telnumber").isNotNull()
-    rows = parsed.where(usable).select("date", "telnumber", "message")
-    rejected = parsed.where(~usable).select(
-        "request_id",
+    return parsed.select(
+        "request_id", "date", "telnumber", "message", usable.alias("usable"),
         F.concat_ws(", ", _reason("url", "message"), _reason("url", "telnumber")).alias("reason"),
     )
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows = parsed.where("usable").select("date", "telnumber", "message")
+    rejected = parsed.where(~F.col("usable")).select("request_id", "reason")
     return rows, rejected
 
 
+def log_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split requests into message-log rows and set-aside requests.
+
+    Log rows are ``date, telnumber, message`` with ``date`` the arrival in
+    whole epoch seconds (rounded down); retries are kept, as every request is
+    a message. A request missing either value is set aside with its id and
+    the reason.
+    """
+    return split_parsed(parse_requests(requests))
+
+
 def ingest(requests: DataFrame, log_table: str, rejects_table: str,
            log_location: str | None = None, rejects_location: str | None = None) -> DataFrame:
     """Append usable requests to the message log and set the others aside.
 
-    Rows already in the log stay; the log keeps its declared schema. Returns
-    the appended rows.
+    Requests are parsed once for both writes (kept in executor memory or on
+    local disk, and recomputed from the input if a block is lost). Rows
+    already in the log stay; the log keeps its declared schema. Returns the
+    appended rows.
     """
-    rows, rejected = log_rows(requests)
-    append_rows(rows, log_table, SCHEMAS["sms_log"], log_location)
-    append_rows(rejected, rejects_table, REJECT_SCHEMA, rejects_location)
-    return rows
+    parsed = parse_requests(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejected = split_parsed(parsed)
+        append_rows(rows, log_table, SCHEMAS["sms_log"], log_location)
+        append_rows(rejected, rejects_table, REJECT_SCHEMA, rejects_location)
+    finally:
+        parsed.unpersist()
+    return log_rows(requests)[0]
 
 
 def run_ingest_sms_requests(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "ingest_sms_requests")
-    return ingest(
+    ingest(
         _requests(spark, root),
         "message_log",
         "rejected_requests",
         f"{out}/message_log",
         f"{out}/rejected_requests",
     )
+    # The log was created empty for this run, so it holds just these rows.
+    return spark.read.schema(SCHEMAS["sms_log"]).parquet(f"{out}/message_log")
 
 
 def body_string_fields(requests: DataFrame) -> DataFrame:
