@@ -245,3 +245,44 @@ def dt_now():
     import datetime as dt
 
     return dt.datetime(2024, 1, 1)
+
+
+def test_score_changes_match_brute_force(spark, pages):
+    root, raw = pages
+    per_word = {}
+    for e in brute_entries(raw):
+        per_word.setdefault(e[2], []).append(((e[11], e[0], e[1]), e[4]))
+    want = {}
+    for word, items in per_word.items():
+        if len(items) < 2:
+            continue
+        items.sort()
+        scores = [h for _, h in items]
+        want[word] = (len(items), scores[0], scores[-1], min(scores), max(scores), min(scores) != max(scores))
+    got = {
+        r.word: (r.fetches, r.first_happs, r.last_happs, r.min_happs, r.max_happs, r.changed)
+        for r in lx.run_lexicon_score_changes(spark, root).collect()
+    }
+    assert got == want
+
+
+def test_daily_happiness_matches_brute_force(spark, data_dir):
+    import datetime as dt
+
+    root = os.path.join(data_dir, "odd")
+    raw = [tuple(r) for r in spark.read.parquet(f"{root}/lexicon_pages.parquet").collect()]
+    scores = {w: e[4] for w, e in brute_current(raw).items()}
+    days = {}
+    for r in spark.read.parquet(f"{root}/sms_log.parquet").collect():
+        if r.message is None:
+            continue
+        day = dt.datetime.fromtimestamp(r.date, dt.timezone.utc).date()
+        hits = [scores[t] for t in regex.findall(r"[\p{L}']+", r.message.lower()) if t in scores]
+        n, k, total = days.get(day, (0, 0, 0.0))
+        days[day] = (n + 1, k + len(hits), total + sum(hits))
+    want = {d: (n, k, round(t / k, 6) if k else None) for d, (n, k, t) in days.items()}
+    got = {
+        r.day: (r.messages, r.scored, round(r.happiness, 6) if r.happiness is not None else None)
+        for r in lx.run_daily_happiness(spark, root).collect()
+    }
+    assert got == want
