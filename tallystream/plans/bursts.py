@@ -83,6 +83,9 @@ def detect_bursts(
 
 
 def run_detect_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """``Id, Count, TimeStamp`` per key and 250 ms window with at least 2
+    clicks; TimeStamp is the window's last millisecond, ISO 8601 UTC.
+    """
     return detect_bursts(_ticks(spark, root))
 
 
@@ -102,6 +105,9 @@ def export_bursts(bursts: DataFrame, text_path: str, table: str, location: str |
 
 
 def run_burst_click_export(spark: SparkSession, root: str) -> DataFrame:
+    """The bursts, after replacing a result table's rows and a folder of ``Id:
+    … / NbClicks: … / Timestamp: …`` lines.
+    """
     out = fresh_dir(spark, "burst_click_export")
     return export_bursts(
         detect_bursts(_ticks(spark, root)),
@@ -118,6 +124,9 @@ def element_lines(ticks: DataFrame, size_ms: int = SIZE_MS, n: int = MIN_COUNT)
 
 
 def run_burst_element_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``Element: … Value: … Timestamp: …`` lines, read back from the folder
+    they were written to.
+    """
     path = f"{fresh_dir(spark, 'burst_element_lines')}/lines"
     write_lines(element_lines(_ticks(spark, root)), path)
     return read_lines(spark, path)
@@ -129,6 +138,7 @@ def tick_tags(ticks: DataFrame) -> DataFrame:
 
 
 def run_tick_tags(spark: SparkSession, root: str) -> DataFrame:
+    """``key:epoch-ms`` per click (rounded down, null without a time)."""
     return tick_tags(_ticks(spark, root))
 
 
@@ -147,6 +157,7 @@ def windowed_tick_counts(ticks: DataFrame, size_ms: int = SIZE_MS) -> DataFrame:
 
 
 def run_windowed_tick_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per key and 250 ms window, no threshold."""
     return windowed_tick_counts(_ticks(spark, root))
 
 
@@ -176,6 +187,9 @@ DEDUP_SCHEMA = columns(
 
 
 def run_dedup_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """One row per click id: earliest delivery, its key and time, number of
+    deliveries (also written as a table).
+    """
     out = fresh_dir(spark, "dedup_ticks")
     replace_rows(dedup_ticks(_ticks(spark, root)), "unique_ticks", DEDUP_SCHEMA, f"{out}/table")
     return spark.table("unique_ticks")
@@ -190,6 +204,7 @@ def detect_bursts_deduplicated(
 
 
 def run_detect_bursts_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts counting each click id once."""
     return detect_bursts_deduplicated(_ticks(spark, root))
 
 
@@ -227,6 +242,9 @@ def late_ticks(
 
 
 def run_late_tick_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks a 1 s watermark over 250 ms windows would drop, with the
+    watermark and how far behind they were.
+    """
     return late_ticks(_ticks(spark, root))
 
 
@@ -239,6 +257,7 @@ def sliding_bursts(
 
 
 def run_sliding_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys with 2+ clicks in 1 s windows sliding by 250 ms."""
     return sliding_bursts(_ticks(spark, root))
 
 
@@ -255,6 +274,7 @@ def session_bursts(ticks: DataFrame, gap_ms: int = SIZE_MS, n: int = MIN_COUNT)
 
 
 def run_session_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of a key's clicks under 250 ms apart, with 2+ clicks."""
     return session_bursts(_ticks(spark, root))
 
 
@@ -277,6 +297,7 @@ def burst_episodes(ticks: DataFrame, size_ms: int = SIZE_MS, n: int = MIN_COUNT)
 
 
 def run_burst_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Back-to-back burst windows joined into episodes."""
     return burst_episodes(_ticks(spark, root))
 
 
@@ -300,6 +321,7 @@ def burst_top_keys(ticks: DataFrame, k: int = 100, size_ms: int = SIZE_MS, n: in
 
 
 def run_burst_top_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Top 100 keys by burst windows, then burst clicks."""
     return burst_top_keys(_ticks(spark, root))
 
 
@@ -315,6 +337,7 @@ def burst_rollup(ticks: DataFrame, sizes_ms: Sequence[int] = ROLLUP_SIZES_MS, n:
 
 
 def run_burst_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts at 250 ms, 1 s, 1 min and 1 h from one scan."""
     return burst_rollup(_ticks(spark, root))
 
 
@@ -338,6 +361,7 @@ def key_cardinality(ticks: DataFrame, rsd: float | None = None) -> DataFrame:
 
 
 def run_approx_key_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keys per UTC hour."""
     return key_cardinality(_ticks(spark, root))
 
 
@@ -354,6 +378,7 @@ def heavy_keys(ticks: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def run_approx_heavy_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys holding at least 1% of keyed clicks, with counts."""
     return heavy_keys(_ticks(spark, root))
 
 
@@ -377,6 +402,7 @@ def delay_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def run_tick_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Daily delivery-delay percentiles (50, 90, 99, 99.9)."""
     return delay_quantiles(_ticks(spark, root))
 
 
@@ -402,6 +428,7 @@ def timestamp_elements(batch: pd.DataFrame) -> pd.DataFrame:
 
 
 def run_custom_tick_function(spark: SparkSession, root: str) -> DataFrame:
+    """Rows emitted by user code run over clicks and their event times."""
     ticks = _ticks(spark, root).select("tick_id", "key", "event_time")
     return flat_map(ticks, timestamp_elements, TIMED_ELEMENT_SCHEMA)
 
@@ -451,4 +478,5 @@ def rate_anomalies(
 
 
 def run_key_rate_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Hours where a key clicked far above its usual rate for that hour of day."""
     return rate_anomalies(_ticks(spark, root))

@@ -47,6 +47,7 @@ def matches(spawns: DataFrame, attempts: DataFrame, ttl_ms: int = TTL_MS) -> Dat
 
 
 def run_match_typed_words(spark: SparkSession, root: str) -> DataFrame:
+    """Consumed words with their attempt and typing time."""
     return matches(*_inputs(spark, root))
 
 
@@ -66,6 +67,7 @@ def unmatched(spawns: DataFrame, found: DataFrame, ttl_ms: int = TTL_MS) -> Data
 
 
 def run_unmatched_spawns(spark: SparkSession, root: str) -> DataFrame:
+    """Words nobody typed: expired or replaced."""
     spawns, attempts = _inputs(spark, root)
     return unmatched(spawns, matches(spawns, attempts))
 
@@ -104,6 +106,9 @@ def session_scores(spawns: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def run_session_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: outcomes, attempts, wasted attempts, accuracy, mean typing
+    time.
+    """
     return session_scores(*_inputs(spark, root))
 
 
@@ -127,6 +132,7 @@ def word_difficulty(spawns: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def run_word_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Per word: drops, hits, hit rate, median typing time."""
     return word_difficulty(*_inputs(spark, root))
 
 
@@ -143,6 +149,7 @@ def latency_quantiles(spawns: DataFrame, attempts: DataFrame, accuracy: int = 10
 
 
 def run_typing_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Daily typing-time percentiles of hits."""
     return latency_quantiles(*_inputs(spark, root))
 
 
@@ -184,6 +191,9 @@ def near_misses(spawns: DataFrame, attempts: DataFrame, ttl_ms: int = TTL_MS) ->
 
 
 def run_near_miss_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Unmatched attempts that named a live word up to case and spaces, or
+    repeated a hit.
+    """
     return near_misses(*_inputs(spark, root))
 
 
@@ -244,6 +254,7 @@ def hit_model(features: DataFrame, holdout_share: float = 0.2, seed: int = 99) -
 
 
 def run_miss_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out drops with the fitted chance of being typed in time."""
     from tallystream.plans.lexicon import current_word_list
 
     spawns, attempts = _inputs(spark, root)

@@ -45,6 +45,7 @@ def run_load_lexicon(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_lexicon_page_meta(spark: SparkSession, root: str) -> DataFrame:
+    """Paging fields and entry count per valid page."""
     return pages_source.page_meta(_pages(spark, root))
 
 
@@ -59,6 +60,7 @@ def happy(entries: DataFrame, happs_above: float = 5.0, rank_below: int = 1500,
 
 
 def run_happy_words(spark: SparkSession, root: str) -> DataFrame:
+    """Entries scored above 5, ranked below 1500, deviating below 2."""
     return happy(pages_source.entries(_pages(spark, root))).select(
         "page_id", "position", "word", "happs", "std_dev", "rank"
     )
@@ -71,6 +73,9 @@ def draw_words(entries: DataFrame, n: int = 1000, seed: int = 99) -> DataFrame:
 
 
 def run_draw_words(spark: SparkSession, root: str) -> DataFrame:
+    """1000 seeded uniform draws, with replacement, from the distinct happy
+    words.
+    """
     return draw_words(pages_source.entries(_pages(spark, root)))
 
 
@@ -114,6 +119,7 @@ def upsert_word_list(entries: DataFrame, table: str, location: str | None = None
 
 
 def run_merge_lexicon(spark: SparkSession, root: str) -> DataFrame:
+    """The word-list table after upserting every page (newest fetch wins)."""
     pages = _pages(spark, root)
     out = fresh_dir(spark, "merge_lexicon")
     append_rows(
@@ -135,6 +141,7 @@ def crawl_gaps(meta: DataFrame) -> DataFrame:
 
 
 def run_lexicon_crawl_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Offsets with no valid page."""
     return crawl_gaps(pages_source.page_meta(_pages(spark, root)))
 
 
@@ -157,6 +164,7 @@ def crawl_chain(meta: DataFrame) -> DataFrame:
 
 
 def run_lexicon_crawl_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Pages visited following next links from offset 0."""
     return crawl_chain(pages_source.page_meta(_pages(spark, root)))
 
 
@@ -178,6 +186,7 @@ def score_changes(entries: DataFrame) -> DataFrame:
 
 
 def run_lexicon_score_changes(spark: SparkSession, root: str) -> DataFrame:
+    """First, last, lowest and highest score of words fetched more than once."""
     return score_changes(pages_source.entries(_pages(spark, root)))
 
 
@@ -208,6 +217,7 @@ def message_scores(log: DataFrame, word_list: DataFrame) -> DataFrame:
 
 
 def run_message_happiness(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens, scored tokens and mean score per logged message."""
     use_utc(spark)
     log = read_table(spark, root, "sms_log")
     scored = message_scores(log, current_word_list(_pages(spark, root)))
@@ -231,6 +241,7 @@ def daily_happiness(scored_messages: DataFrame) -> DataFrame:
 
 
 def run_daily_happiness(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, scored tokens and mean score per UTC day."""
     use_utc(spark)
     log = read_table(spark, root, "sms_log")
     return daily_happiness(message_scores(log, current_word_list(_pages(spark, root))))
@@ -254,6 +265,7 @@ def happs_deciles(word_list: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def run_approx_happs_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Deciles of the current list's scores."""
     return happs_deciles(current_word_list(_pages(spark, root)))
 
 
@@ -275,4 +287,7 @@ def word_list_history(entries: DataFrame) -> DataFrame:
 
 
 def run_word_list_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetch of every word with the score change since its previous
+    fetch.
+    """
     return word_list_history(pages_source.entries(_pages(spark, root)))

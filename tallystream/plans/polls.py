@@ -44,6 +44,7 @@ def tally(log: DataFrame, keyword: str = KEYWORD) -> DataFrame:
 
 
 def run_tally_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Votes per normalized choice."""
     return tally(_log(spark, root))
 
 
@@ -94,6 +95,9 @@ def decide(contests: DataFrame, counts: DataFrame, routes: DataFrame) -> DataFra
 
 
 def run_decide_contests(spark: SparkSession, root: str) -> DataFrame:
+    """Both choices' counts, winner (ties to the second) and its link, per
+    contest.
+    """
     counts = tally(_log(spark, root))
     return decide(read_table(spark, root, "contests"), counts, read_table(spark, root, "routes"))
 
@@ -115,6 +119,7 @@ def heavy_voters(log: DataFrame, min_votes: int = 10, keyword: str = KEYWORD) ->
 
 
 def run_heavy_voters(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers with 10+ votes, their distinct choices and first and last dates."""
     return heavy_voters(_log(spark, root))
 
 
@@ -136,6 +141,7 @@ def latest_vote_tally(log: DataFrame, keyword: str = KEYWORD) -> DataFrame:
 
 
 def run_latest_vote_tally(spark: SparkSession, root: str) -> DataFrame:
+    """Tally of each number's latest vote."""
     return latest_vote_tally(_log(spark, root))
 
 
@@ -153,6 +159,7 @@ def hourly_tally(log: DataFrame, keyword: str = KEYWORD) -> DataFrame:
 
 
 def run_hourly_vote_tally(spark: SparkSession, root: str) -> DataFrame:
+    """Votes per choice per UTC hour."""
     return hourly_tally(_log(spark, root))
 
 
@@ -173,6 +180,7 @@ def distinct_voters(log: DataFrame, rsd: float | None = None, keyword: str = KEY
 
 
 def run_approx_distinct_voters(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct numbers per choice."""
     return distinct_voters(_log(spark, root))
 
 
@@ -183,6 +191,7 @@ def unknown_choices(log: DataFrame, routes: DataFrame, keyword: str = KEYWORD) -
 
 
 def run_unknown_choice_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Tally rows whose choice has no route."""
     return unknown_choices(_log(spark, root), read_table(spark, root, "routes"))
 
 
@@ -196,6 +205,7 @@ def duplicates(log: DataFrame) -> DataFrame:
 
 
 def run_sms_log_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows stored more than once, with copies."""
     return duplicates(_log(spark, root))
 
 
@@ -210,6 +220,7 @@ def vote_surges(log: DataFrame, threshold: int = 20, keyword: str = KEYWORD) ->
 
 
 def run_vote_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes in which a choice got 20+ votes."""
     return vote_surges(_log(spark, root))
 
 
@@ -243,4 +254,7 @@ def late_votes(log: DataFrame, delay_s: int = 4 * 3600, keyword: str = KEYWORD,
 
 
 def run_late_vote_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Votes a 4 h watermark on the log's stored order would drop, with that
+    watermark.
+    """
     return late_votes(_log(spark, root))

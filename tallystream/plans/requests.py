@@ -38,6 +38,7 @@ def request_params(requests: DataFrame) -> DataFrame:
 
 
 def run_parse_request_params(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded first ``message`` and ``telnumber`` parameters per request."""
     return request_params(_requests(spark, root))
 
 
@@ -101,6 +102,9 @@ def ingest(requests: DataFrame, log_table: str, rejects_table: str,
 
 
 def run_ingest_sms_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Rows appended to the message log; unusable requests are set aside with a
+    reason.
+    """
     out = fresh_dir(spark, "ingest_sms_requests")
     ingest(
         _requests(spark, root),
@@ -132,6 +136,7 @@ def body_string_fields(requests: DataFrame) -> DataFrame:
 
 
 def run_request_body_fields(spark: SparkSession, root: str) -> DataFrame:
+    """One row per top-level string member of each JSON body."""
     return body_string_fields(_requests(spark, root))
 
 
@@ -153,6 +158,9 @@ def body_counts(requests: DataFrame, name: str = "parts") -> DataFrame:
 
 
 def run_coerce_body_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The body's ``parts`` text and its strict integer value (0 when
+    unreadable).
+    """
     return body_counts(_requests(spark, root))
 
 
@@ -179,4 +187,7 @@ def retries(requests: DataFrame, window_s: int = 30) -> DataFrame:
 
 
 def run_request_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Requests repeating an identical request within 30 s, with the chain's
+    first request and the gap.
+    """
     return retries(_requests(spark, root))

@@ -86,6 +86,7 @@ def all_tabs_to_json(exports: DataFrame, out: str) -> DataFrame:
 
 
 def run_all_sheets_to_json(spark: SparkSession, root: str) -> DataFrame:
+    """JSON records of every tab, written in folders by spreadsheet and tab."""
     return all_tabs_to_json(_exports(spark, root), fresh_dir(spark, "all_sheets_to_json"))
 
 
@@ -96,6 +97,7 @@ def bad_records(exports: DataFrame) -> DataFrame:
 
 
 def run_sheet_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose field count differs from the header."""
     return bad_records(_exports(spark, root))
 
 
@@ -110,6 +112,7 @@ def inventory(exports: DataFrame) -> DataFrame:
 
 
 def run_sheet_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per tab: latest export, exports, header, record count."""
     return inventory(_exports(spark, root))
 
 
@@ -145,4 +148,5 @@ def changes(exports: DataFrame) -> DataFrame:
 
 
 def run_sheet_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Records added or removed between a tab's two latest exports."""
     return changes(_exports(spark, root))
