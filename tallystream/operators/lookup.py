@@ -26,3 +26,17 @@ def require_unique(dim: DataFrame, key: str, what: str) -> None:
     repeated = dim.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise ValueError(f"{what} holds {key} {repeated[0][key]!r} more than once")
+
+
+def unique_small_side(
+    dim: DataFrame, key: str, what: str, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """``require_unique`` and ``small_side`` in one pass over ``dim``."""
+    stats = dim.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(key).alias("keyed"),
+        F.count_distinct(key).alias("distinct"),
+    ).first()
+    if stats["keyed"] > stats["distinct"]:
+        require_unique(dim, key, what)
+    return F.broadcast(dim) if stats["rows"] <= max_rows else dim

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.text import is_vote, normalize_choice
 from tallystream.functions.time import floor_to
-from tallystream.operators.lookup import require_unique, small_side
+from tallystream.operators.lookup import small_side, unique_small_side
 from tallystream.session import use_utc
 from tallystream.sources.tables import read_table
 
@@ -82,8 +82,9 @@ def pick_winner(df: DataFrame) -> DataFrame:
 
 def route_winner(df: DataFrame, routes: DataFrame) -> DataFrame:
     """``url`` of the winner from the route table, or '' when it has none."""
-    require_unique(routes, "choice", "the route table")
-    r = small_side(routes.select(F.col("choice").alias("_choice"), F.col("url").alias("_url")))
+    r = unique_small_side(
+        routes.select(F.col("choice").alias("_choice"), F.col("url").alias("_url")), "_choice", "the route table"
+    )
     joined = df.join(r, df["winner"] == r["_choice"], "left")
     return joined.withColumn("url", F.coalesce("_url", F.lit(""))).drop("_choice", "_url")
 
