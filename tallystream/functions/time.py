@@ -2,7 +2,8 @@
 
 Windows are computed with integer arithmetic on epoch microseconds, so they
 are aligned to the epoch for times before 1970 too, and grouping keys stay
-plain longs inside whole-stage code generation.
+plain longs inside whole-stage code generation. Text times and calendar
+days are UTC whatever the session time zone.
 """
 
 from __future__ import annotations
@@ -12,9 +13,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_MILLI = 1000
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
-# Text form of an instant: ISO 8601 in UTC with milliseconds.
-ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def _col(c: Column | str) -> Column:
@@ -60,8 +60,38 @@ def result_time_us(window_start_us: Column | str, size_ms: int) -> Column:
 
 
 def iso_instant(ts: Column | str) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss.SSSZ`` text of an instant (UTC session)."""
-    return F.date_format(_col(ts), ISO_MILLIS)
+    """``yyyy-MM-ddTHH:mm:ss.SSSZ`` text of an instant, in UTC in any session.
+
+    Built from epoch microseconds with integer arithmetic: the UTC day is
+    cast to text and the time of day is formatted from its parts, so no time
+    zone, daylight-saving gap or calendar conversion is involved.
+    """
+    us = epoch_micros(ts)
+    of_day = F.pmod(us, F.lit(MICROS_PER_DAY))
+    clock = F.format_string(
+        "%02d:%02d:%02d.%03d",
+        floor_div(of_day, 3600 * MICROS_PER_SECOND),
+        F.pmod(floor_div(of_day, 60 * MICROS_PER_SECOND), F.lit(60)),
+        F.pmod(floor_div(of_day, MICROS_PER_SECOND), F.lit(60)),
+        F.pmod(floor_div(of_day, MICROS_PER_MILLI), F.lit(1000)),
+    )
+    return F.concat(utc_date_of_micros(us).cast("string"), F.lit("T"), clock, F.lit("Z"))
+
+
+
+def utc_date_of_micros(us: Column | str) -> Column:
+    """UTC calendar day of epoch microseconds."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), floor_div(us, MICROS_PER_DAY).cast("int"))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar day of an instant, in any session time zone."""
+    return utc_date_of_micros(epoch_micros(ts))
+
+
+def utc_date_of_seconds(seconds: Column | str) -> Column:
+    """UTC calendar day of epoch seconds."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), floor_div(seconds, 86_400).cast("int"))
 
 
 def millis_between(later: Column | str, earlier: Column | str) -> Column:

@@ -26,6 +26,7 @@ from tallystream.functions.time import (
     micros_to_ts,
     result_time_us,
     tumble_start_us,
+    utc_date,
 )
 from tallystream.operators.scans import time_runs, with_max_before
 from tallystream.operators.udf import flat_map
@@ -36,7 +37,7 @@ from tallystream.operators.windows import (
     timed,
     windowed_counts,
 )
-from tallystream.session import fresh_dir, scalar, use_utc
+from tallystream.session import fresh_dir, scalar
 from tallystream.sources.sinks import read_lines, replace_rows, write_lines
 from tallystream.sources.tables import columns, read_table
 
@@ -53,7 +54,6 @@ RESULT_SCHEMA = StructType(
 
 
 def _ticks(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
     return read_table(spark, root, "ticks")
 
 
@@ -391,7 +391,7 @@ def delay_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     q = F.percentile_approx(delay, list(DELAY_QUANTILES), accuracy)
     return (
         timed(ticks)
-        .groupBy(F.to_date("arrival_time").alias("day"))
+        .groupBy(utc_date("arrival_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
         .select(
             "day",
@@ -412,24 +412,25 @@ TIMED_ELEMENT_SCHEMA = columns("tick_id bigint, element string, event_ms bigint"
 def timestamp_elements(batch: pd.DataFrame) -> pd.DataFrame:
     """Example element function: emit each timed click with its epoch millis.
 
-    It sees the element (the key) together with its event time and chooses
-    what to emit: clicks without an event time produce nothing.
+    It sees the element (the key) together with its event time, given as
+    epoch microseconds so no time zone is involved, and chooses what to
+    emit: clicks without an event time produce nothing.
     """
-    timed_rows = batch[batch["event_time"].notna()]
-    # Spark hands timestamps over as naive times in the session zone (UTC).
-    micros = timed_rows["event_time"].astype("datetime64[us]").astype("int64")
+    timed_rows = batch[batch["event_us"].notna()]
     return pd.DataFrame(
         {
             "tick_id": timed_rows["tick_id"].astype("int64"),
             "element": timed_rows["key"],
-            "event_ms": micros // 1000,
+            "event_ms": timed_rows["event_us"].astype("int64") // 1000,
         }
     )
 
 
 def run_custom_tick_function(spark: SparkSession, root: str) -> DataFrame:
     """Rows emitted by user code run over clicks and their event times."""
-    ticks = _ticks(spark, root).select("tick_id", "key", "event_time")
+    ticks = _ticks(spark, root).select(
+        "tick_id", "key", "event_time", epoch_micros("event_time").alias("event_us")
+    )
     return flat_map(ticks, timestamp_elements, TIMED_ELEMENT_SCHEMA)
 
 

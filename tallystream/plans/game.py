@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.functions.time import MICROS_PER_MILLI, epoch_micros, floor_div
+from tallystream.functions.time import MICROS_PER_MILLI, epoch_micros, floor_div, utc_date
 from tallystream.operators.matching import match_live, next_entry_gap
-from tallystream.session import use_utc
 from tallystream.sources.tables import read_table
 
 # A dropped word lives 28 steps of 300 ms.
@@ -22,7 +21,6 @@ TTL_MS = 8400
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    use_utc(spark)
     return read_table(spark, root, "spawns"), read_table(spark, root, "attempts")
 
 
@@ -140,7 +138,7 @@ def latency_quantiles(spawns: DataFrame, attempts: DataFrame, accuracy: int = 10
     """Per UTC day of the drop: hits and estimated typing-time percentiles."""
     found = matches(spawns, attempts).join(spawns.select("spawn_id", "spawned_at"), "spawn_id")
     q = F.percentile_approx(F.col("latency_ms").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    return found.groupBy(F.to_date("spawned_at").alias("day")).agg(
+    return found.groupBy(utc_date("spawned_at").alias("day")).agg(
         F.count(F.lit(1)).alias("matches"), q.alias("_q")
     ).select(
         "day", "matches",

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.text import word_tokens
+from tallystream.functions.time import utc_date_of_seconds
 from tallystream.operators.chains import walk
 from tallystream.operators.lookup import small_side
 from tallystream.operators.sampling import draw_rows
-from tallystream.session import fresh_dir, use_utc
+from tallystream.session import fresh_dir
 from tallystream.sources import lexicon as pages_source
 from tallystream.sources.sinks import append_rows, ensure_table
 from tallystream.sources.tables import columns, read_table
@@ -25,7 +26,6 @@ ENTRY_COLUMNS = [name for name, _, _ in pages_source.ENTRY_FIELDS]
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
     return read_table(spark, root, "lexicon_pages")
 
 
@@ -218,7 +218,6 @@ def message_scores(log: DataFrame, word_list: DataFrame) -> DataFrame:
 
 def run_message_happiness(spark: SparkSession, root: str) -> DataFrame:
     """Tokens, scored tokens and mean score per logged message."""
-    use_utc(spark)
     log = read_table(spark, root, "sms_log")
     scored = message_scores(log, current_word_list(_pages(spark, root)))
     return scored.select("date", "telnumber", "message", "tokens", "scored", "happiness")
@@ -227,7 +226,7 @@ def run_message_happiness(spark: SparkSession, root: str) -> DataFrame:
 def daily_happiness(scored_messages: DataFrame) -> DataFrame:
     """Messages, scored tokens and mean token score per UTC day of ``date``."""
     return (
-        scored_messages.groupBy(F.to_date(F.timestamp_seconds("date")).alias("day"))
+        scored_messages.groupBy(utc_date_of_seconds("date").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.sum("scored").alias("scored"),
@@ -242,7 +241,6 @@ def daily_happiness(scored_messages: DataFrame) -> DataFrame:
 
 def run_daily_happiness(spark: SparkSession, root: str) -> DataFrame:
     """Messages, scored tokens and mean score per UTC day."""
-    use_utc(spark)
     log = read_table(spark, root, "sms_log")
     return daily_happiness(message_scores(log, current_word_list(_pages(spark, root))))
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallystream.functions.text import is_vote, normalize_choice
 from tallystream.functions.time import floor_to
 from tallystream.operators.lookup import small_side, unique_small_side
-from tallystream.session import use_utc
 from tallystream.sources.tables import read_table
 
 # The poll's keyword, as sent in each vote message.
@@ -23,7 +22,6 @@ KEYWORD = "bdxio"
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
     return read_table(spark, root, "sms_log")
 
 

@@ -16,7 +16,7 @@ from tallystream.functions.json import OBJECT_OF_VARIANT, last_entries, member,
 from tallystream.functions.time import MICROS_PER_MILLI, MICROS_PER_SECOND, epoch_micros, floor_div
 from tallystream.functions.url import param, raw_param
 from tallystream.operators.scans import chain_steps
-from tallystream.session import fresh_dir, use_utc
+from tallystream.session import fresh_dir
 from tallystream.sources.sinks import append_rows
 from tallystream.sources.tables import SCHEMAS, columns, read_table
 
@@ -24,7 +24,6 @@ REJECT_SCHEMA = columns("request_id bigint, reason string")
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
     return read_table(spark, root, "sms_requests")
 
 

@@ -11,14 +11,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystream.session import fresh_dir, use_utc
+from tallystream.session import fresh_dir
 from tallystream.sources.sheets import TAB, canonical_json_record, latest_exports, parsed, records
 from tallystream.sources.sinks import append_rows
 from tallystream.sources.tables import columns, read_table
 
 
 def _exports(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
     return read_table(spark, root, "sheet_exports")
 
 

@@ -1,4 +1,4 @@
-"""Session helpers: time zone, shared work folder and scalar subqueries."""
+"""Session helpers: shared work folder, scalar subqueries and code shipping."""
 
 from __future__ import annotations
 
@@ -8,15 +8,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Render and bucket times in UTC.
-
-    Text timestamps, day and hour buckets depend on the session time zone;
-    every job pins it so that results do not depend on the machine.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tallystream.functions.time import epoch_micros
 from tallystream.session import ship_code
 
 TTL_US = 8_400_000
@@ -29,11 +30,6 @@ STATE_SCHEMA = (
 )
 
 
-def _micros(ts: pd.Series) -> pd.Series:
-    # Spark hands timestamps over as naive times in the session zone (UTC).
-    return ts.astype("datetime64[us]").astype("int64")
-
-
 def advance(key, batches: Iterator[pd.DataFrame], state: GroupState, ttl_us: int = TTL_US):
     """Apply the events of one key that the watermark has made final."""
     if state.exists:
@@ -42,7 +38,7 @@ def advance(key, batches: Iterator[pd.DataFrame], state: GroupState, ttl_us: int
     else:
         events, cur_id, cur_us, consumed = [], None, None, False
     for pdf in batches:
-        events.extend(zip(_micros(pdf["ts"]).tolist(), pdf["kind"].tolist(), pdf["id"].tolist()))
+        events.extend(zip(pdf["us"].tolist(), pdf["kind"].tolist(), pdf["id"].tolist()))
     wm_ms = state.getCurrentWatermarkMs()
     wm_us = wm_ms * 1000
     events.sort()
@@ -90,10 +86,12 @@ def word_outcomes(spawns: DataFrame, attempts: DataFrame, delay: str = "10 secon
     drops = spawns.select(
         "session_id", F.col("word").alias("text"), F.lit(0).alias("kind"),
         F.col("spawn_id").alias("id"), F.col("spawned_at").alias("ts"),
+        epoch_micros("spawned_at").alias("us"),
     ).withWatermark("ts", delay)
     typed = attempts.where(F.col("typed").isNotNull()).select(
         "session_id", F.col("typed").alias("text"), F.lit(1).alias("kind"),
         F.col("attempt_id").alias("id"), F.col("typed_at").alias("ts"),
+        epoch_micros("typed_at").alias("us"),
     ).withWatermark("ts", delay)
     return drops.unionByName(typed).groupBy("session_id", "text").applyInPandasWithState(
         advance, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout

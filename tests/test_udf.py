@@ -31,5 +31,6 @@ def test_timestamp_elements_sees_event_time(spark):
     base = dt.datetime(2024, 1, 1)
     rows = [(1, "a", base, base), (2, "b", None, base), (3, None, base + dt.timedelta(milliseconds=7), base)]
     ticks = spark.createDataFrame(rows, "tick_id long, key string, event_time timestamp, arrival_time timestamp")
-    out = flat_map(ticks.select("tick_id", "key", "event_time"), bursts.timestamp_elements, bursts.TIMED_ELEMENT_SCHEMA)
+    timed = ticks.selectExpr("tick_id", "key", "event_time", "unix_micros(event_time) AS event_us")
+    out = flat_map(timed, bursts.timestamp_elements, bursts.TIMED_ELEMENT_SCHEMA)
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a", 1704067200000), (3, None, 1704067200007)]
