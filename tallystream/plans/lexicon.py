@@ -17,7 +17,7 @@ from tallystream.functions.time import utc_date_of_seconds
 from tallystream.operators.chains import walk
 from tallystream.operators.lookup import small_side
 from tallystream.operators.sampling import draw_rows
-from tallystream.session import fresh_dir
+from tallystream.session import fresh_dir, work_root
 from tallystream.sources import lexicon as pages_source
 from tallystream.sources.sinks import append_rows, ensure_table
 from tallystream.sources.tables import columns, read_table
@@ -110,6 +110,7 @@ def upsert_word_list(entries: DataFrame, table: str, location: str | None = None
     leaves the table unchanged.
     """
     spark = entries.sparkSession
+    work_root(spark)
     ensure_table(spark, table, WORD_LIST_SCHEMA, location)
     stored = spark.table(table)
     incoming = entries.select(*[F.col(f.name).cast(f.dataType) for f in WORD_LIST_SCHEMA])
