@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.time import MICROS_PER_MILLI, epoch_micros, floor_div, utc_date
 from tallystream.operators.matching import match_live, next_entry_gap
+from tallystream.session import work_root
 from tallystream.sources.tables import read_table
 
 # A dropped word lives 28 steps of 300 ms.
@@ -236,8 +237,11 @@ def hit_model(features: DataFrame, holdout_share: float = 0.2, seed: int = 99) -
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    # The features come from the whole matching job; materialize them once in
+    # the checkpoint folder so fitting, scaling and scoring all read them.
+    work_root(features.sparkSession)
     bucket = F.pmod(F.xxhash64(F.lit(seed), "session_id"), F.lit(1000))
-    split = features.withColumn("_holdout", bucket < int(holdout_share * 1000))
+    split = features.withColumn("_holdout", bucket < int(holdout_share * 1000)).checkpoint()
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw").transform(split)
     train = assembled.where(~F.col("_holdout"))
     scaler = StandardScaler(inputCol="_raw", outputCol="features").fit(train)
