@@ -50,18 +50,32 @@ def run_match_typed_words(spark: SparkSession, root: str) -> DataFrame:
     return matches(*_inputs(spark, root))
 
 
-def unmatched(spawns: DataFrame, found: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:
-    """Words nobody consumed: 'replaced' if dropped again while live, else 'expired'."""
+def spawn_outcomes(spawns: DataFrame, found: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:
+    """Every drop with its outcome: matched (with attempt and latency), replaced or expired.
+
+    One left join of the drops with the matches, plus the gap to the key's
+    next drop, labels every drop in a single pass.
+    """
     entries = spawns.select(
         "spawn_id", "session_id", "word", F.col("spawn_id").alias("entry_id"),
         F.col("spawned_at").alias("entry_ts"),
     )
     gaps = next_entry_gap(entries, ["session_id", "word"], ttl_ms * MICROS_PER_MILLI)
-    left = gaps.join(found.select("spawn_id"), "spawn_id", "left_anti")
+    hits = found.select("spawn_id", "attempt_id", "latency_ms")
+    labelled = gaps.join(hits, "spawn_id", "left")
     replaced = F.col("next_gap_us").isNotNull() & (F.col("next_gap_us") < ttl_ms * MICROS_PER_MILLI)
-    return left.select(
-        "spawn_id", "session_id", "word",
-        F.when(replaced, F.lit("replaced")).otherwise(F.lit("expired")).alias("outcome"),
+    outcome = (
+        F.when(F.col("attempt_id").isNotNull(), F.lit("matched"))
+        .when(replaced, F.lit("replaced"))
+        .otherwise(F.lit("expired"))
+    )
+    return labelled.select("spawn_id", "session_id", "word", outcome.alias("outcome"), "attempt_id", "latency_ms")
+
+
+def unmatched(spawns: DataFrame, found: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:
+    """Words nobody consumed: 'replaced' if dropped again while live, else 'expired'."""
+    return spawn_outcomes(spawns, found, ttl_ms).where(F.col("outcome") != "matched").select(
+        "spawn_id", "session_id", "word", "outcome"
     )
 
 
@@ -73,18 +87,13 @@ def run_unmatched_spawns(spark: SparkSession, root: str) -> DataFrame:
 
 def session_scores(spawns: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per session: spawns by outcome, attempts, wasted attempts, accuracy, speed."""
-    found = matches(spawns, attempts)
-    outcomes = found.select(
-        "session_id", F.lit("matched").alias("outcome"), F.col("latency_ms").cast("double").alias("lat")
-    ).unionByName(
-        unmatched(spawns, found).select("session_id", "outcome", F.lit(None).cast("double").alias("lat"))
-    )
+    outcomes = spawn_outcomes(spawns, matches(spawns, attempts))
     per_spawn = outcomes.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("spawns"),
         F.count(F.when(F.col("outcome") == "matched", 1)).alias("matched"),
         F.count(F.when(F.col("outcome") == "expired", 1)).alias("expired"),
         F.count(F.when(F.col("outcome") == "replaced", 1)).alias("replaced"),
-        F.avg("lat").alias("mean_latency_ms"),
+        F.avg("latency_ms").alias("mean_latency_ms"),
     )
     per_attempt = attempts.groupBy("session_id").agg(F.count(F.lit(1)).alias("attempts"))
     joined = per_spawn.join(per_attempt, "session_id", "full_outer")
@@ -100,7 +109,7 @@ def session_scores(spawns: DataFrame, attempts: DataFrame) -> DataFrame:
         tries.alias("attempts"),
         (tries - matched).alias("wasted"),
         F.when(tries > 0, matched / tries).alias("accuracy"),
-        "mean_latency_ms",
+        F.col("mean_latency_ms").cast("double"),
     )
 
 
