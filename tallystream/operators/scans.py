@@ -1,13 +1,14 @@
 """Ordered scans that stay distributed when a key or the whole table is hot.
 
-``time_runs`` splits each key's timeline into buckets one gap wide, so that
-no window partition holds more than one gap's worth of distinct times; the
-per-key steps then run on per-bucket summaries and run boundaries only,
-whose number is bounded by the time span rather than by the row count.
-
-``with_max_before`` is a two-level parallel scan: range partitions are
-scanned locally, and the few partition maxima are combined in one small,
-broadcast table.
+``time_runs`` and ``chain_steps`` split each key's timeline into buckets
+one gap wide, so that no window partition holds more than one gap's worth
+of rows (``time_runs`` first combines equal times map-side); the per-key
+steps then run on per-bucket summaries and run boundaries only, whose
+number is bounded by the time span rather than by the row count.
+
+``with_max_before`` is a two-level parallel scan: ranges of the order
+column (bounded by approximate quantiles) are scanned locally, and the few
+range maxima are combined in one small, broadcast table.
 """
 
 from __future__ import annotations
@@ -37,14 +38,12 @@ def time_runs(
     """
     keys = list(keys)
     w = F.col(weight) if weight else F.lit(1)
-    # One shuffle on (key, bucket) serves the dedup of equal times, the
-    # in-bucket window and the bucket summary below.
+    # Equal times are combined map-side before any shuffle, so a bucket sends
+    # at most its distinct times onward however many rows share them.
     pts = (
-        points.select(*keys, F.col(t).alias("_t"), w.alias("_w0"))
+        points.groupBy(*keys, F.col(t).alias("_t"))
+        .agg(F.sum(w).cast("long").alias("_w"))
         .withColumn("_b", floor_div("_t", gap))
-        .repartition(*keys, "_b")
-        .groupBy(*keys, "_b", "_t")
-        .agg(F.sum("_w0").cast("long").alias("_w"))
     )
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t")
     pts = pts.select(
