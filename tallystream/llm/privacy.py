@@ -118,29 +118,33 @@ def revealing_terms(found: DataFrame) -> DataFrame:
         .distinct()
     )
     around = saved(around, "privacy_surroundings")
-    pairs = (
-        around.select("value", F.explode(F.array_distinct(matches(F.col("near"), LETTER_WORD))).alias("term"))
-        .filter((F.length("term") >= MIN_TERM) & ~F.col("term").rlike("^[0-9]+$"))
-        .groupBy("value", "term")
-        .agg(F.count("*").alias("shared"))
-        .filter(F.col("shared") >= MIN_SHARED)
+    near = around.select("value", F.explode(F.array_distinct(matches(F.col("near"), LETTER_WORD))).alias("term")).filter(
+        (F.length("term") >= MIN_TERM) & ~F.col("term").rlike("^[0-9]+$")
     )
-    pairs = saved(pairs, "privacy_pairs")
-    if pairs.isEmpty():
-        return pairs.select("value", "term")
-    terms = saved(pairs.select("term").distinct(), "privacy_terms")
-    total = found.count()
+    pairs = near.groupBy("value", "term").agg(F.count("*").alias("shared")).filter(F.col("shared") >= MIN_SHARED)
+    places = around.groupBy("value").agg(F.count("*").alias("places"))
+    beside = near.groupBy("term").agg(F.count("*").alias("beside"))
+    total = found.count() + 1
+
+    def discloses(seen: Column) -> Column:
+        """Mutual information of word and entity over the entity's information."""
+        entity = F.least(F.col("places") / total, F.lit(0.5))
+        return 1 - F.log(F.least(F.col("shared") / seen, F.lit(1.0))) / F.log(entity) >= DISCLOSURE
+
+    # A word's places beside any entity already bound what it can disclose, so
+    # everyday words drop out before the count over all documents.
+    likely = pairs.join(beside, "term").join(places, "value").filter(discloses(F.col("beside")))
+    likely = saved(likely, "privacy_likely")
+    if likely.isEmpty():
+        return likely.select("value", "term")
+    terms = saved(likely.select("term").distinct(), "privacy_terms")
     seen = (
         found.select(F.explode(F.array_distinct(matches(ascii_lower(F.col("body")), LETTER_WORD))).alias("term"))
         .join(terms, "term")
         .groupBy("term")
         .agg(F.count("*").alias("docs"))
     )
-    entity = around.groupBy("value").agg(F.count("*").alias("places"))
-    all_places = F.lit(float(total)) + 1
-    given = F.least(F.col("shared") / F.col("docs"), F.lit(1.0))
-    disclosure = 1 + F.log(given) / -F.log(F.least(F.col("places") / all_places, F.lit(0.5)))
-    return pairs.join(seen, "term").join(entity, "value").filter(disclosure >= DISCLOSURE).select("value", "term")
+    return likely.join(seen, "term").filter(discloses(F.greatest("docs", "beside"))).select("value", "term")
 
 
 def find_private(found: DataFrame) -> DataFrame:
