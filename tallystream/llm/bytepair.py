@@ -23,12 +23,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.llm.common import read_table
+from tallystream.llm.texts import chunks
 from tallystream.session import ship_code
 
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of text handled at once, pieces per recursive query, and pieces remembered.
-TEXT_CHUNK, PIECE_CHUNK, REMEMBERED = 4_000_000, 50_000, 1_000_000
+#: Pieces per recursive query, and pieces remembered.
+PIECE_CHUNK, REMEMBERED = 50_000, 1_000_000
 #: Longer pieces are contracted one by one: each step of the query touches all
 #: tokens of a piece, which would cost time with the square of its length.
 LONG_PIECE = 200
@@ -158,20 +159,6 @@ def _codec(ranks_file: str) -> BytePairs:
     return BytePairs(ranks_file)
 
 
-def chunks(texts: pa.ChunkedArray | pa.Array, limit: int = TEXT_CHUNK) -> Iterator[tuple[int, list[str]]]:
-    """Start row and texts (null: empty) of runs of rows of bounded length; one row at least."""
-    at, part, size = 0, [], 0
-    for i, text in enumerate(texts):
-        text = text.as_py() or ""
-        if part and size + len(text) > limit:
-            yield at, part
-            at, part, size = i, [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield at, part
-
-
 def digest_tokens(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``doc_id``, number of ids, and hashes of the ids and of the decoded bytes.
 
