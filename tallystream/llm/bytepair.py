@@ -36,25 +36,26 @@ LONG_PIECE = 200
 
 _PLACE = 1 << 20
 _CONTRACT = f"""
-WITH RECURSIVE state(step, w, pos, id, next_pos, next_id, rank) AS (
-  SELECT 0, s.*, m.rank FROM tokens s LEFT JOIN merges m ON m.l = s.id AND m.r = s.next_id
+WITH RECURSIVE state(w, pos, id, next_pos, next_id, rank, done) AS (
+  SELECT s.*, m.rank, false FROM tokens s LEFT JOIN merges m ON m.l = s.id AND m.r = s.next_id
   UNION ALL (
-    WITH best AS (SELECT w, min(rank::BIGINT * {_PLACE} + pos) AS k FROM state GROUP BY w HAVING k IS NOT NULL),
+    WITH live AS (SELECT * FROM state WHERE NOT done),
+    best AS (SELECT w, min(rank::BIGINT * {_PLACE} + pos) AS k FROM live GROUP BY w),
     pair AS (
       SELECT a.w, a.pos, a.rank, a.next_pos AS gone, b.next_pos, b.next_id
-      FROM best JOIN state a ON a.w = best.w AND a.pos = best.k % {_PLACE}
-      JOIN state b ON b.w = a.w AND b.pos = a.next_pos),
+      FROM best JOIN live a ON a.w = best.w AND a.pos = best.k % {_PLACE}
+      JOIN live b ON b.w = a.w AND b.pos = a.next_pos),
     moved AS (
-      SELECT s.step + 1 AS step, s.w, s.pos,
+      SELECT s.w, s.pos,
         CASE WHEN s.pos = p.pos THEN p.rank ELSE s.id END AS id,
         CASE WHEN s.pos = p.pos THEN p.next_pos ELSE s.next_pos END AS next_pos,
         CASE WHEN s.pos = p.pos THEN p.next_id WHEN s.next_pos = p.pos THEN p.rank ELSE s.next_id END AS next_id
-      FROM state s JOIN pair p ON s.w = p.w WHERE s.pos <> p.gone)
-    SELECT moved.*, m.rank FROM moved LEFT JOIN merges m ON m.l = id AND m.r = next_id)
+      FROM live s JOIN pair p ON s.w = p.w WHERE s.pos <> p.gone)
+    SELECT moved.*, m.rank, false FROM moved LEFT JOIN merges m ON m.l = id AND m.r = next_id
+    UNION ALL
+    SELECT w, pos, id, next_pos, next_id, NULL, true FROM live SEMI JOIN (FROM best WHERE k IS NULL) USING (w))
 )
-SELECT string_agg(id, ' ' ORDER BY pos) AS ids
-FROM (SELECT w, pos, id, step, max(step) OVER (PARTITION BY w) AS last FROM state)
-WHERE step = last GROUP BY w ORDER BY w
+SELECT string_agg(id, ' ' ORDER BY pos) AS ids FROM state WHERE done GROUP BY w ORDER BY w
 """
 _DECODE = """
 SELECT string_agg(v.text, '' ORDER BY t.pos) AS text
