@@ -73,7 +73,7 @@ class _Model:
         start, size = self.below.take(group), self.shares.take(group)
         begin, part = (self.rest << 20) + self.free * ((start << 8) + (ids & 255) * size), self.free * size
         self.is2, self.is1 = ids == self.guesses[0], ids == self.guesses[1]
-        only1 = self.is1 & ~self.is2
+        only1 = self.is1 & ~self.is2 & (self.one > 0)
         np.copyto(begin, self.two << 20, where=only1)
         np.copyto(part, self.one << 20, where=only1)
         np.copyto(begin, 0, where=self.is2)

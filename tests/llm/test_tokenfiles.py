@@ -31,6 +31,15 @@ def test_ids_survive_coding(n, top):
             rangecoder.decode(coded._replace(words=bytes(bad)), n)
 
 
+def test_confident_predictions_leave_room_for_surprises():
+    rng = np.random.default_rng(5)
+    for period in (1, 2, 3, 7):
+        ids = np.resize(rng.integers(0, 60000, period), 40000).astype(np.uint32)
+        ids[rng.integers(0, len(ids), 900)] = rng.integers(0, 60000, 900)
+        ids[rng.integers(0, len(ids), 900)] = ids[0]
+        assert (rangecoder.decode(rangecoder.encode(ids), len(ids)) == ids).all()
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs TOKENIZER_DIR")
 def test_stored_ids_match_the_library(spark, tmp_path):
     rng = random.Random(22)
