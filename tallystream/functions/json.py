@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OBJECT_OF_TEXT = "map<string,string>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 OBJECT_OF_VARIANT = "map<string,variant>"
 
 
@@ -17,13 +18,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json(text: Column | str) -> Column:
+    """True for exactly one valid JSON value, with nothing after it."""
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), "array<string>", STRICT)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
 def parse_object(text: Column | str, values: str = OBJECT_OF_TEXT) -> Column:
     """The JSON object in ``text`` as a map; null if not a valid JSON object.
 
     With ``map<string,string>`` a string member gives its unescaped text and
     any other member its JSON text.
     """
-    return F.from_json(_col(text), values, {"mode": "PERMISSIVE"})
+    return F.when(is_json(text), F.from_json(_col(text), values, {"mode": "PERMISSIVE"}))
 
 
 def last_entries(obj: Column | str) -> Column:
@@ -56,7 +63,7 @@ def has_member(obj: Column | str, name: str, ignore_case: bool = False) -> Colum
 
 
 # Optional sign and ASCII digits: the only text read as a whole number.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strict_long(text: Column | str) -> Column:

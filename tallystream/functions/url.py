@@ -46,7 +46,8 @@ def form_decode(raw: Column | str) -> Column:
     spelled = F.regexp_count(r, F.lit(REPLACEMENT_CHAR)) + F.regexp_count(
         r, F.lit("(?i)%EF%BF%BD")
     )
-    return F.when(produced <= spelled, decoded)
+    bad_escape = r.rlike("%(?![0-9A-Fa-f]{2})")
+    return F.when(~bad_escape & (produced <= spelled), decoded)
 
 
 def param(url: Column | str, name: str) -> Column:

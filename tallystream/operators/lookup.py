@@ -1,42 +1,13 @@
-"""Lookups against dimension tables, broadcast only under a checked size."""
+"""Checks on dimension tables; Spark picks the join from their measured size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that may be copied to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def small_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The row count is measured (one small job), so the hint never copies a
-    table whose size was merely assumed; a larger table is left to a shuffle
-    join chosen by adaptive execution.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def require_unique(dim: DataFrame, key: str, what: str) -> None:
     """Fail if ``key`` repeats in ``dim``: a lookup must give one value."""
     repeated = dim.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise ValueError(f"{what} holds {key} {repeated[0][key]!r} more than once")
-
-
-def unique_small_side(
-    dim: DataFrame, key: str, what: str, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """``require_unique`` and ``small_side`` in one pass over ``dim``."""
-    stats = dim.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(key).alias("keyed"),
-        F.count_distinct(key).alias("distinct"),
-    ).first()
-    if stats["keyed"] > stats["distinct"]:
-        require_unique(dim, key, what)
-    return F.broadcast(dim) if stats["rows"] <= max_rows else dim

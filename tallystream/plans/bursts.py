@@ -37,9 +37,10 @@ from tallystream.operators.windows import (
     timed,
     windowed_counts,
 )
-from tallystream.session import fresh_dir, scalar
+from tallystream.session import fresh_dir, fresh_table, scalar
+from tallystream.sources.events import as_events
 from tallystream.sources.sinks import read_lines, replace_rows, write_lines
-from tallystream.sources.tables import columns, read_table
+from tallystream.sources.tables import columns, read_table, table_path
 
 SIZE_MS = 250
 MIN_COUNT = 2
@@ -82,6 +83,12 @@ def detect_bursts(
     return to_result_rows(burst_windows(ticks, size_ms, n, key, ts), size_ms)
 
 
+def run_hourly_event_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Users with at least two events in one UTC hour, in any session time zone."""
+    events = as_events(spark.read.parquet(table_path(root, "events")), "user_id", "ts")
+    return detect_bursts(events.where(F.col("event_time").isNotNull()), size_ms=3_600_000)
+
+
 def run_detect_bursts(spark: SparkSession, root: str) -> DataFrame:
     """``Id, Count, TimeStamp`` per key and 250 ms window with at least 2
     clicks; TimeStamp is the window's last millisecond, ISO 8601 UTC.
@@ -112,7 +119,7 @@ def run_burst_click_export(spark: SparkSession, root: str) -> DataFrame:
     return export_bursts(
         detect_bursts(_ticks(spark, root)),
         f"{out}/lines",
-        "burst_clicks",
+        fresh_table("burst_clicks"),
         f"{out}/table",
     )
 
@@ -191,8 +198,9 @@ def run_dedup_ticks(spark: SparkSession, root: str) -> DataFrame:
     deliveries (also written as a table).
     """
     out = fresh_dir(spark, "dedup_ticks")
-    replace_rows(dedup_ticks(_ticks(spark, root)), "unique_ticks", DEDUP_SCHEMA, f"{out}/table")
-    return spark.table("unique_ticks")
+    table = fresh_table("unique_ticks")
+    replace_rows(dedup_ticks(_ticks(spark, root)), table, DEDUP_SCHEMA, f"{out}/table")
+    return spark.table(table)
 
 
 def detect_bursts_deduplicated(

@@ -182,3 +182,10 @@ WITH keyed AS (SELECT key FROM ticks WHERE key IS NOT NULL)
 SELECT key, count(*) AS clicks_estimate FROM keyed GROUP BY key
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM keyed)
 """
+
+HOURLY_EVENT_BURSTS = """
+SELECT user_id::VARCHAR AS "Id", count(*) AS "Count",
+       strftime(time_bucket(INTERVAL 1 HOUR, ts) + INTERVAL '59 minutes 59 seconds', '%Y-%m-%dT%H:%M:%S.999Z') AS "TimeStamp"
+FROM events WHERE ts IS NOT NULL
+GROUP BY user_id, time_bucket(INTERVAL 1 HOUR, ts) HAVING count(*) >= 2
+"""

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from tallystream.functions.text import word_tokens
 from tallystream.functions.time import utc_date_of_seconds
 from tallystream.operators.chains import walk
-from tallystream.operators.lookup import small_side
 from tallystream.operators.sampling import draw_rows
-from tallystream.session import fresh_dir, work_root
+from tallystream.session import fresh_dir, fresh_table, work_root
 from tallystream.sources import lexicon as pages_source
 from tallystream.sources.sinks import append_rows, ensure_table
 from tallystream.sources.tables import columns, read_table
@@ -35,7 +34,7 @@ def run_load_lexicon(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "load_lexicon")
     append_rows(
         pages_source.invalid_pages(pages),
-        "invalid_lexicon_pages",
+        fresh_table("invalid_lexicon_pages"),
         columns("page_id bigint, fetched_at timestamp, reason string"),
         f"{out}/invalid_pages",
     )
@@ -125,19 +124,25 @@ def run_merge_lexicon(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "merge_lexicon")
     append_rows(
         pages_source.invalid_pages(pages),
-        "invalid_word_list_pages",
+        fresh_table("invalid_word_list_pages"),
         columns("page_id bigint, fetched_at timestamp, reason string"),
         f"{out}/invalid_pages",
     )
-    return upsert_word_list(pages_source.entries(pages), "word_list", f"{out}/word_list")
+    return upsert_word_list(pages_source.entries(pages), fresh_table("word_list"), f"{out}/word_list")
+
+
+_OFFSETS = 10_000
 
 
 def crawl_gaps(meta: DataFrame) -> DataFrame:
     """Offsets 0, L, 2L, … below T with no valid page (L, T: largest limit, total)."""
     bounds = meta.agg(F.max("limit").alias("l"), F.max("total_count").alias("t"))
     expected = bounds.where((F.col("l") > 0) & (F.col("t") > 0)).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("t") - 1, F.col("l"))).alias("offset")
+        F.col("l"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("t") - 1, F.col("l") * _OFFSETS)).alias("from"), "t"
     )
+    # In two steps, so that no single row holds every offset.
+    last = F.least(F.col("from") + F.col("l") * (_OFFSETS - 1), F.col("t") - 1)
+    expected = expected.select(F.explode(F.sequence("from", last, "l")).alias("offset"))
     return expected.join(meta.select("offset"), "offset", "left_anti")
 
 
@@ -198,7 +203,7 @@ def message_scores(log: DataFrame, word_list: DataFrame) -> DataFrame:
     folded back per row; each row is tagged with an id first so repeated
     rows stay separate.
     """
-    scores = small_side(word_list.select("word", "happs"))
+    scores = word_list.select("word", "happs")
     rows = log.where(F.col("message").isNotNull()).select(
         "date", "telnumber", "message", F.monotonically_increasing_id().alias("_row"),
         word_tokens("message").alias("_tokens"),

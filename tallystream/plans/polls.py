@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.text import is_vote, normalize_choice
 from tallystream.functions.time import floor_to
-from tallystream.operators.lookup import small_side, unique_small_side
-from tallystream.sources.tables import read_table
+from tallystream.operators.lookup import require_unique
+from tallystream.sources.tables import in_stored_order, read_table
 
 # The poll's keyword, as sent in each vote message.
 KEYWORD = "bdxio"
@@ -80,9 +80,8 @@ def pick_winner(df: DataFrame) -> DataFrame:
 
 def route_winner(df: DataFrame, routes: DataFrame) -> DataFrame:
     """``url`` of the winner from the route table, or '' when it has none."""
-    r = unique_small_side(
-        routes.select(F.col("choice").alias("_choice"), F.col("url").alias("_url")), "_choice", "the route table"
-    )
+    require_unique(routes, "choice", "the route table")
+    r = routes.select(F.col("choice").alias("_choice"), F.col("url").alias("_url"))
     joined = df.join(r, df["winner"] == r["_choice"], "left")
     return joined.withColumn("url", F.coalesce("_url", F.lit(""))).drop("_choice", "_url")
 
@@ -162,6 +161,22 @@ def run_hourly_vote_tally(spark: SparkSession, root: str) -> DataFrame:
     return hourly_tally(_log(spark, root))
 
 
+def top_choices(log: DataFrame, keyword: str = KEYWORD) -> DataFrame:
+    """Per UTC hour, the choice with the most votes and its share; ties go to the last code."""
+    best = F.max(F.struct("nb", "message")).alias("best")
+    return (
+        hourly_tally(log, keyword)
+        .groupBy("hour_start")
+        .agg(best, F.sum("nb").alias("total"))
+        .select("hour_start", "best.message", "best.nb", (F.col("best.nb") / F.col("total")).alias("share"))
+    )
+
+
+def run_surge_top_choices(spark: SparkSession, root: str) -> DataFrame:
+    """The leading choice of every hour."""
+    return top_choices(_log(spark, root))
+
+
 def distinct_voters(log: DataFrame, rsd: float | None = None, keyword: str = KEYWORD) -> DataFrame:
     """Distinct phone numbers per choice.
 
@@ -185,7 +200,7 @@ def run_approx_distinct_voters(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_choices(log: DataFrame, routes: DataFrame, keyword: str = KEYWORD) -> DataFrame:
     """Tally rows whose choice has no route: unknown codes, '' or punctuation."""
-    known = small_side(routes.select(F.col("choice").alias("message")))
+    known = routes.select(F.col("choice").alias("message"))
     return tally(log, keyword).join(known, "message", "left_anti")
 
 
@@ -227,8 +242,7 @@ def late_votes(log: DataFrame, delay_s: int = 4 * 3600, keyword: str = KEYWORD,
                partitions: int | None = None) -> DataFrame:
     """Votes a stream with a ``delay_s`` watermark on ``date`` would drop.
 
-    The log is taken in stored order (file order, numbered without a
-    shuffle). A row's watermark is the largest ``date`` among rows stored
+    The log is taken in the order of its long column ``position``. A row's watermark is the largest ``date`` among rows stored
     before it, minus the delay; a vote is late when the end of its minute is
     at or before that watermark. The running maximum is a two-level scan
     over ranges of the stored position.
@@ -237,8 +251,7 @@ def late_votes(log: DataFrame, delay_s: int = 4 * 3600, keyword: str = KEYWORD,
 
     spark = log.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = log.withColumn("position", F.monotonically_increasing_id())
-    scanned = with_max_before(stored, "position", "date", parts, "_before")
+    scanned = with_max_before(log, "position", "date", parts, "_before")
     watermark = F.col("_before") - F.lit(delay_s)
     minute_end = floor_to("date", 60) + F.lit(60)
     late = scanned.where(
@@ -256,4 +269,4 @@ def run_late_vote_audit(spark: SparkSession, root: str) -> DataFrame:
     """Votes a 4 h watermark on the log's stored order would drop, with that
     watermark.
     """
-    return late_votes(_log(spark, root))
+    return late_votes(in_stored_order(_log(spark, root)))

@@ -60,6 +60,16 @@ SELECT make_timestamp((date - (((date % 3600) + 3600) % 3600)) * 1000000) AS hou
 FROM votes GROUP BY ALL
 """
 
+SURGE_TOP_CHOICES = f"""
+WITH {_VOTES}, hourly AS (
+  SELECT make_timestamp((date - (((date % 3600) + 3600) % 3600)) * 1000000) AS hour_start,
+         choice AS message, count(*) AS nb
+  FROM votes GROUP BY ALL)
+SELECT hour_start, message, nb, nb / sum(nb) OVER (PARTITION BY hour_start) AS share
+FROM hourly
+QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY nb DESC, encode(message) DESC) = 1
+"""
+
 UNKNOWN_CHOICE_VOTES = f"""
 WITH {_VOTES}
 SELECT choice AS message, count(*) AS nb FROM votes

@@ -16,7 +16,7 @@ from tallystream.functions.json import OBJECT_OF_VARIANT, last_entries, member,
 from tallystream.functions.time import MICROS_PER_MILLI, MICROS_PER_SECOND, epoch_micros, floor_div
 from tallystream.functions.url import param, raw_param
 from tallystream.operators.scans import chain_steps
-from tallystream.session import fresh_dir
+from tallystream.session import fresh_dir, fresh_table
 from tallystream.sources.sinks import append_rows
 from tallystream.sources.tables import SCHEMAS, columns, read_table
 
@@ -107,8 +107,8 @@ def run_ingest_sms_requests(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "ingest_sms_requests")
     ingest(
         _requests(spark, root),
-        "message_log",
-        "rejected_requests",
+        fresh_table("message_log"),
+        fresh_table("rejected_requests"),
         f"{out}/message_log",
         f"{out}/rejected_requests",
     )

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystream.session import fresh_dir
+from tallystream.session import fresh_dir, fresh_table
 from tallystream.sources.sheets import TAB, canonical_json_record, latest_exports, parsed, records
 from tallystream.sources.sinks import append_rows
 from tallystream.sources.tables import columns, read_table
@@ -49,7 +49,7 @@ def run_sheet_to_json(spark: SparkSession, root: str, spreadsheet_id: str | None
         spreadsheet_id, sheet_id = first_tab(exports)
     good, bad = tab_to_json(exports, spreadsheet_id, sheet_id)
     out = fresh_dir(spark, "sheet_to_json")
-    append_rows(bad, "set_aside_sheet_records", columns("record_no bigint, fields int, expected int"),
+    append_rows(bad, fresh_table("set_aside_sheet_records"), columns("record_no bigint, fields int, expected int"),
                 f"{out}/set_aside")
     return good
 

@@ -28,7 +28,7 @@ def work_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="tallystream-")
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir()  # as later calls will name it
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
@@ -36,6 +36,11 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/tallystream/{job}/{uuid.uuid4().hex}"
 
 
+def fresh_table(job: str) -> str:
+    """A table name that no other run uses."""
+    return f"{job}_{uuid.uuid4().hex}"
+
+
 def scalar(df: DataFrame) -> Column:
     """The single value of a one-row, one-column DataFrame as a Column.
 

@@ -17,7 +17,11 @@ def as_events(df: DataFrame, key: str, ts: str) -> DataFrame:
     if isinstance(kind, NumericType):
         time = F.timestamp_millis(F.col(ts).cast("long"))
     elif isinstance(kind, TimestampNTZType):
-        time = F.to_utc_timestamp(F.col(ts), "UTC").cast("timestamp")
+        # Built from its parts with the zone spelled out: a cast would read
+        # the clock time in the session's zone.
+        t = F.col(ts)
+        parts = (F.year(t), F.month(t), F.day(t), F.hour(t), F.minute(t), F.extract(F.lit("SECOND"), t))
+        time = F.make_timestamp_ltz(*parts, F.lit("UTC"))
     else:
         time = F.col(ts).cast("timestamp")
     return df.select(F.col(key).cast("string").alias("key"), time.alias("event_time"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.functions.json import has_member, member, parse_object
+from tallystream.functions.json import has_member, is_json, member, parse_object
 from tallystream.functions.url import raw_param
 
 # Entry members: output column, member name (matched in any case), type.
@@ -84,7 +84,7 @@ def entries(pages: DataFrame) -> DataFrame:
 
 def page_meta(pages: DataFrame) -> DataFrame:
     """One row of paging information per valid page, with its entry count."""
-    valid = parsed_pages(pages).where(F.col("doc").isNotNull())
+    valid = pages.where(is_json("body")).select("page_id", "fetched_at", parse_object("body").alias("doc"))
     meta = F.from_json(member("doc", "meta", ignore_case=True), "map<string,string>")
     with_meta = valid.select("page_id", "fetched_at", "doc", meta.alias("meta"))
     objects = member("doc", "objects", ignore_case=True)

@@ -6,7 +6,8 @@ and lets Parquet prune columns and push filters down to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -113,16 +114,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(
-    spark: SparkSession, path: str, name: str, files_per_batch: int = 1
-) -> DataFrame:
-    """Streaming read of the Parquet files landing in ``path``.
+def in_stored_order(table: DataFrame) -> DataFrame:
+    """Add ``position``: the row's number over the table's files in path order.
 
-    Files are taken in modification order, ``files_per_batch`` per
-    micro-batch, so a landing folder replays in the order it was written.
+    The table must come straight from a file reader. Only one row count per
+    file is put in order, so it does not matter how Spark packs files.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+    placed = table.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    files = placed.groupBy("_file").agg(F.count("*").alias("n"))
+    first = F.sum("n").over(Window.orderBy("_file")) - F.col("n")
+    joined = placed.join(files.select("_file", first.alias("_first")), "_file")
+    return joined.select(*table.columns, (F.col("_first") + F.col("_row")).alias("position"))
+
+
+def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming read of the Parquet files landing in ``path``, oldest first.
+
+    A micro-batch takes all new files, or ``files_per_batch`` where a cluster
+    cannot hold the state changes of a long backlog at once.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

@@ -33,6 +33,8 @@ CASES = [
     ("hourly_vote_tally", polls.run_hourly_vote_tally, polls_sql.HOURLY_VOTE_TALLY),
     ("unknown_choice_votes", polls.run_unknown_choice_votes, polls_sql.UNKNOWN_CHOICE_VOTES),
     ("sms_log_duplicates", polls.run_sms_log_duplicates, polls_sql.SMS_LOG_DUPLICATES),
+    ("surge_top_choices", polls.run_surge_top_choices, polls_sql.SURGE_TOP_CHOICES),
+    ("hourly_event_bursts", bursts.run_hourly_event_bursts, bursts_sql.HOURLY_EVENT_BURSTS),
     ("vote_surges", polls.run_vote_surges, polls_sql.VOTE_SURGES),
     ("match_typed_words", game.run_match_typed_words, game_sql.MATCH_TYPED_WORDS),
     ("unmatched_spawns", game.run_unmatched_spawns, game_sql.UNMATCHED_SPAWNS),
