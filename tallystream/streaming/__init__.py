@@ -9,7 +9,8 @@ it. Stateful queries keep their state in the checkpoint folder;
 ``use_rocksdb_state`` moves it to RocksDB for large state.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -23,3 +24,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
+def publish_version(rows: DataFrame, folder: str, version: int) -> None:
+    """Write ``rows`` as a version of a published result; earlier versions stay readable."""
+    rows.write.mode("overwrite").parquet(f"{folder}/version={version}")
+
+
+def latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest published version."""
+    versions = spark.read.parquet(folder)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")

@@ -78,17 +78,29 @@ def burst_export_stream(
 def unique_ticks_stream(
     ticks: DataFrame, out: str, checkpoint: str, horizon: str = "10 minutes", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append the first delivery of each click id, with state bounded in time.
+    """Append the first delivery of each click id to ``out``.
 
-    The watermark on arrival time bounds the deduplication state: an id is
-    remembered for ``horizon`` after its first delivery.
+    Each micro-batch keeps its earliest delivery of every id and drops ids that
+    earlier batches stored within ``horizon`` before it, so only that much of
+    the result is read again. A batch replayed after a restart replaces its own
+    folder.
     """
-    unique = ticks.withWatermark("arrival_time", horizon).dropDuplicatesWithinWatermark(["tick_id"])
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in ticks.schema)}, batch_id long"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = F.min(F.struct("arrival_time", "key", "event_time")).alias("first")
+        unique = batch.groupBy("tick_id").agg(first).select("tick_id", "first.*")
+        if batch_id > 0:
+            since = batch.agg(F.min("arrival_time") - F.expr(f"INTERVAL {horizon}")).first()[0]
+            known = spark.read.schema(schema).parquet(out)
+            if since is not None:
+                known = known.where(F.col("arrival_time") >= F.lit(since))
+            unique = unique.join(known.where(F.col("batch_id") < batch_id).select("tick_id"), "tick_id", "left_anti")
+        unique.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
     return (
-        unique.select("tick_id", "key", "event_time", "arrival_time")
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
+        ticks.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.operators.lookup import require_unique
 from tallystream.plans.polls import KEYWORD, decide, tally, votes
+from tallystream.streaming import publish_version
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None, batch_fn=None, out=None):
@@ -23,11 +24,12 @@ def tally_stream(log: DataFrame, out: str, checkpoint: str, keyword: str = KEYWO
     """Publish the whole current tally to ``out`` after every micro-batch.
 
     The running counts live in the state store; complete mode hands the
-    full tally to each batch, which replaces the published copy.
+    full tally to each batch, which publishes it as a new version; readers
+    take ``latest_version``.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        publish_version(batch, out, batch_id)
 
     return _start(tally(log, keyword), "complete", checkpoint, trigger, publish)
 
@@ -39,7 +41,7 @@ def decisions_stream(log: DataFrame, contests: DataFrame, routes: DataFrame, out
     require_unique(routes, "choice", "the route table")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        decide(contests, batch, routes).write.mode("overwrite").parquet(out)
+        publish_version(decide(contests, batch, routes), out, batch_id)
 
     return _start(tally(log, keyword), "complete", checkpoint, trigger, publish)
 
