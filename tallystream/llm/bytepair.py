@@ -34,26 +34,26 @@ PIECE_CHUNK, REMEMBERED = 50_000, 1_000_000
 #: tokens of a piece, which would cost time with the square of its length.
 LONG_PIECE = 200
 
-_PLACE = 1 << 20
+#: A pair as one number that sorts by rank, then place: its rank and the places of its two tokens.
+_PAIR = "(rank::BIGINT << 40) | (pos::BIGINT << 20) | next_pos"
+#: The right token of the best pair takes the left one's place, so its link to the
+#: next token stays right. Only the merged token and the one before it look up a new rank.
 _CONTRACT = f"""
 WITH RECURSIVE state(w, pos, id, next_pos, next_id, rank, done) AS (
   SELECT s.*, m.rank, false FROM tokens s LEFT JOIN merges m ON m.l = s.id AND m.r = s.next_id
   UNION ALL (
     WITH live AS (SELECT * FROM state WHERE NOT done),
-    best AS (SELECT w, min(rank::BIGINT * {_PLACE} + pos) AS k FROM live GROUP BY w),
-    pair AS (
-      SELECT a.w, a.pos, a.rank, a.next_pos AS gone, b.next_pos, b.next_id
-      FROM best JOIN live a ON a.w = best.w AND a.pos = best.k % {_PLACE}
-      JOIN live b ON b.w = a.w AND b.pos = a.next_pos),
+    best AS (SELECT w, min({_PAIR}) AS k FROM live GROUP BY w),
+    pair AS (SELECT w, (k >> 40)::INT AS merged, ((k >> 20) & 1048575)::INT AS l, (k & 1048575)::INT AS r FROM best),
     moved AS (
-      SELECT s.w, s.pos,
-        CASE WHEN s.pos = p.pos THEN p.rank ELSE s.id END AS id,
-        CASE WHEN s.pos = p.pos THEN p.next_pos ELSE s.next_pos END AS next_pos,
-        CASE WHEN s.pos = p.pos THEN p.next_id WHEN s.next_pos = p.pos THEN p.rank ELSE s.next_id END AS next_id
-      FROM live s JOIN pair p ON s.w = p.w WHERE s.pos <> p.gone)
-    SELECT moved.*, m.rank, false FROM moved LEFT JOIN merges m ON m.l = id AND m.r = next_id
-    UNION ALL
-    SELECT w, pos, id, next_pos, next_id, NULL, true FROM live SEMI JOIN (FROM best WHERE k IS NULL) USING (w))
+      SELECT s.w, s.next_pos, s.rank, p.l IS NULL AS done,
+        coalesce(s.pos = p.r OR s.next_pos = p.l, false) AS changed,
+        CASE WHEN s.pos = p.r THEN p.l ELSE s.pos END AS pos,
+        CASE WHEN s.pos = p.r THEN p.merged ELSE s.id END AS id,
+        CASE WHEN s.next_pos = p.l THEN p.merged ELSE s.next_id END AS next_id
+      FROM live s JOIN pair p ON s.w = p.w WHERE s.pos IS DISTINCT FROM p.l)
+    SELECT w, pos, id, next_pos, next_id, CASE WHEN changed THEN m.rank ELSE moved.rank END, done
+    FROM moved LEFT JOIN merges m ON m.l = CASE WHEN changed THEN id END AND m.r = next_id)
 )
 SELECT string_agg(id, ' ' ORDER BY pos) AS ids FROM state WHERE done GROUP BY w ORDER BY w
 """
