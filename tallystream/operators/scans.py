@@ -6,9 +6,9 @@ of rows (``time_runs`` first combines equal times map-side); the per-key
 steps then run on per-bucket summaries and run boundaries only, whose
 number is bounded by the time span rather than by the row count.
 
-``with_max_before`` is a two-level parallel scan: ranges of the order
-column (bounded by approximate quantiles) are scanned locally, and the few
-range maxima are combined in one small, broadcast table.
+``with_max_before`` is a two-level parallel scan: fixed buckets of the order
+column are scanned locally, and only the buckets' maxima are scanned in one
+place.
 """
 
 from __future__ import annotations
@@ -117,53 +117,28 @@ def time_runs(
     return runs.where("_start").drop("_start")
 
 
-def range_part(df: DataFrame, order: str, partitions: int) -> Column:
-    """Deterministic range-partition index of ``order`` (a long) for each row.
-
-    The ``partitions - 1`` bounds are approximate quantiles, computed once
-    and inlined as literals, so every branch of a plan that uses the index
-    agrees on it (a sampled range exchange is re-sampled per use). Equal
-    values always share an index, and indexes follow the order of values.
-    """
-    probs = [i / partitions for i in range(1, partitions)]
-    bounds = sorted({int(b) for b in df.approxQuantile(order, probs, 1.0 / (10 * partitions))})
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(order)))
-
-
-def with_max_before(
-    df: DataFrame, order: str, value: str, partitions: int, out: str = "before"
-) -> DataFrame:
+def with_max_before(df: DataFrame, order: str, value: str, width: int, out: str = "before") -> DataFrame:
     """Add ``out``: the max of ``value`` over rows with a smaller ``order``.
 
     ``order`` must be a long. Rows with equal ``order`` do not see each
-    other; ``out`` is null when no earlier row has a non-null value. Rows
-    are split into ranges of ``order`` (equal values stay together), each
-    range is scanned with a ``RANGE`` frame ending just before the current
-    value, and every row is offset by the maximum of all lower ranges, a
-    table of at most ``partitions`` rows that is broadcast.
+    other; ``out`` is null when no earlier row has a non-null value, and for
+    rows without an ``order``. Rows are cut into buckets of ``order``, each
+    ``width`` wide. A bucket is scanned with a ``RANGE`` frame ending just
+    before the current value, and offset by the running maximum of the
+    buckets below it, which has one row per bucket.
     """
-    ranged = df.withColumn("_part", range_part(df, order, partitions))
-    part_max = ranged.groupBy("_part").agg(F.max(value).alias("_pm"))
-    part_before = part_max.select(
-        "_part",
-        F.max("_pm")
-        .over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_pb"),
-    )
-    local = ranged.withColumn(
-        "_lb",
-        F.max(value).over(
-            Window.partitionBy("_part").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-        ),
-    )
-    # At most ``partitions`` rows: safe to copy to every executor.
-    return (
-        local.join(F.broadcast(part_before), "_part")
-        .withColumn(out, F.greatest("_lb", "_pb"))
-        .drop("_part", "_lb", "_pb")
+    cut = df.withColumn("_part", floor_div(order, width))
+    below = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    lower = (
+        cut.where(F.col("_part").isNotNull())
+        .groupBy("_part")
+        .agg(F.max(value).alias("_pm"))
+        .select("_part", F.max("_pm").over(below).alias("_pb"))
     )
+    earlier = Window.partitionBy("_part").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    scanned = cut.withColumn("_lb", F.max(value).over(earlier)).join(lower, "_part", "left")
+    before = F.when(F.col(order).isNotNull(), F.greatest("_lb", "_pb"))
+    return scanned.withColumn(out, before).drop("_part", "_lb", "_pb")
 
 
 def chain_steps(

@@ -217,21 +217,19 @@ def run_detect_bursts_deduplicated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_ticks(
-    ticks: DataFrame, delay_ms: int = 1000, size_ms: int = SIZE_MS, partitions: int | None = None
+    ticks: DataFrame, delay_ms: int = 1000, size_ms: int = SIZE_MS, bucket_ms: int = 600_000
 ) -> DataFrame:
     """Clicks a stream with a ``delay_ms`` watermark would drop as too late.
 
     A row's watermark is the largest event time among rows that arrived
-    strictly earlier, minus the delay. The running maximum over arrival order
-    is a two-level parallel scan, never a single-partition window.
+    strictly earlier, minus the delay. Rows are scanned in buckets of
+    ``bucket_ms`` of arrival time.
     """
-    spark = ticks.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     size_us, delay_us = size_ms * MICROS_PER_MILLI, delay_ms * MICROS_PER_MILLI
     ev_us = epoch_micros("event_time")
     scanned = with_max_before(
         ticks.withColumn("_arrival_us", epoch_micros("arrival_time")).withColumn("_ev_us", ev_us),
-        "_arrival_us", "_ev_us", parts, "_before_us",
+        "_arrival_us", "_ev_us", bucket_ms * MICROS_PER_MILLI, "_before_us",
     )
     wm_us = F.col("_before_us") - F.lit(delay_us)
     late = scanned.where(

@@ -239,19 +239,17 @@ def run_vote_surges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_votes(log: DataFrame, delay_s: int = 4 * 3600, keyword: str = KEYWORD,
-               partitions: int | None = None) -> DataFrame:
+               bucket: int = 1_000_000) -> DataFrame:
     """Votes a stream with a ``delay_s`` watermark on ``date`` would drop.
 
-    The log is taken in the order of its long column ``position``. A row's watermark is the largest ``date`` among rows stored
-    before it, minus the delay; a vote is late when the end of its minute is
-    at or before that watermark. The running maximum is a two-level scan
-    over ranges of the stored position.
+    The log is taken in the order of its long column ``position``. A row's
+    watermark is the largest ``date`` among rows stored before it, minus the
+    delay; a vote is late when the end of its minute is at or before that
+    watermark. Rows are scanned in buckets of ``bucket`` positions.
     """
     from tallystream.operators.scans import with_max_before
 
-    spark = log.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scanned = with_max_before(log, "position", "date", parts, "_before")
+    scanned = with_max_before(log, "position", "date", bucket, "_before")
     watermark = F.col("_before") - F.lit(delay_s)
     minute_end = floor_to("date", 60) + F.lit(60)
     late = scanned.where(
