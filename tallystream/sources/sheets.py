@@ -13,7 +13,7 @@ backtrack.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.text import json_string_literal
@@ -71,12 +71,20 @@ TAB = ["spreadsheet_id", "sheet_id"]
 
 
 def latest_exports(exports: DataFrame) -> DataFrame:
-    """Each tab's latest export (latest fetched_at, then larger export_id)."""
-    newest = F.max_by(
-        F.struct("export_id", "fetched_at", "content"), F.struct("fetched_at", "export_id")
-    )
-    return exports.groupBy(*TAB).agg(newest.alias("_e"), F.count(F.lit(1)).alias("exports")).select(
-        *TAB, "_e.export_id", "_e.fetched_at", "_e.content", "exports"
+    """Each tab's latest export (latest fetched_at, then larger export_id).
+
+    The latest is found without the texts; they are joined to it afterwards.
+    An export that is stored twice counts twice in ``exports`` and comes out once.
+    """
+    at = F.struct(*TAB, "fetched_at", "export_id", F.xxhash64("content").alias("digest"))
+    newest = F.max(F.struct("fetched_at", "export_id", "digest")).alias("newest")
+    slim = exports.select(at.alias("at")).select("at.*")
+    latest = slim.groupBy(*TAB).agg(newest, F.count(F.lit(1)).alias("exports"))
+    latest = latest.select(F.struct(*TAB, "newest.*").alias("_latest"), "exports")
+    found = exports.join(latest, at.eqNullSafe(F.col("_latest")))
+    copy = F.row_number().over(Window.partitionBy("_latest").orderBy("export_id"))
+    return found.withColumn("_copy", copy).where("_copy = 1").select(
+        *TAB, "export_id", "fetched_at", "content", "exports"
     )
 
 
