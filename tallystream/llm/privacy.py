@@ -105,25 +105,42 @@ def _near(body: Column, span: Column) -> Column:
     return F.concat_ws("\n", before, after)
 
 
+def _words(near: Column) -> Column:
+    """Words of a surrounding that could reveal something."""
+    return F.filter(matches(near, LETTER_WORD), lambda w: (F.length(w) >= MIN_TERM) & ~w.rlike("^[0-9]+$"))
+
+
 def revealing_terms(found: DataFrame) -> DataFrame:
     """``value`` and ``term`` for each word whose disclosure reaches the threshold.
 
-    ``found`` has ``key``, ``body`` and ``spans``. Equal surroundings count once,
-    so copies of a passage are no evidence. Words are counted over all documents.
+    ``found`` has ``key``, ``body`` and ``spans``. All shares are shares of
+    documents, so copies change none. Only different surroundings are evidence:
+    a word and an entity need ``MIN_SHARED`` of them.
     """
-    around = (
-        found.filter(F.size("spans") > 0)
-        .select("body", F.explode("spans").alias("span"))
-        .select("span.value", ascii_lower(_near(F.col("body"), F.col("span"))).alias("near"))
-        .distinct()
+    places = F.transform(
+        "spans", lambda s: F.struct(s["value"].alias("value"), ascii_lower(_near(F.col("body"), s)).alias("near"))
     )
-    around = saved(around, "privacy_surroundings")
-    near = around.select("value", F.explode(F.array_distinct(matches(F.col("near"), LETTER_WORD))).alias("term")).filter(
-        (F.length("term") >= MIN_TERM) & ~F.col("term").rlike("^[0-9]+$")
+    around = saved(found.filter(F.size("spans") > 0).select(places.alias("places")), "privacy_surroundings")
+
+    def documents_with(items: Column, item: str, count: str) -> DataFrame:
+        return around.select(F.explode(F.array_distinct(items)).alias(item)).groupBy(item).agg(F.count("*").alias(count))
+
+    # A word holds no space, so the first one ends it.
+    joined = F.transform("places", lambda p: F.transform(_words(p["near"]), lambda w: F.concat_ws(" ", w, p["value"])))
+    together = documents_with(F.flatten(joined), "pair", "shared").select(
+        F.substring_index("pair", " ", 1).alias("term"), F.expr("substring(pair, instr(pair, ' ') + 1)").alias("value"), "shared"
+    )
+    varied = (
+        around.select(F.inline("places"))
+        .distinct()
+        .select("value", F.explode(F.array_distinct(_words(F.col("near")))).alias("term"))
+        .groupBy("value", "term")
+        .agg(F.count("*").alias("surroundings"))
+        .filter(F.col("surroundings") >= MIN_SHARED)
     )
-    pairs = near.groupBy("value", "term").agg(F.count("*").alias("shared")).filter(F.col("shared") >= MIN_SHARED)
-    places = around.groupBy("value").agg(F.count("*").alias("places"))
-    beside = near.groupBy("term").agg(F.count("*").alias("beside"))
+    pairs = together.join(varied, ["value", "term"])
+    places = documents_with(F.col("places.value"), "value", "places")
+    beside = documents_with(F.flatten(F.transform("places", lambda p: _words(p["near"]))), "term", "beside")
     total = found.count() + 1
 
     def discloses(seen: Column) -> Column:
@@ -131,8 +148,8 @@ def revealing_terms(found: DataFrame) -> DataFrame:
         entity = F.least(F.col("places") / total, F.lit(0.5))
         return 1 - F.log(F.least(F.col("shared") / seen, F.lit(1.0))) / F.log(entity) >= DISCLOSURE
 
-    # A word's places beside any entity already bound what it can disclose, so
-    # everyday words drop out before the count over all documents.
+    # The documents with a word beside any entity already bound what it can
+    # disclose, so everyday words drop out before the count over all documents.
     likely = pairs.join(beside, "term").join(places, "value").filter(discloses(F.col("beside")))
     likely = saved(likely, "privacy_likely")
     if likely.isEmpty():

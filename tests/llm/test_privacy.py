@@ -69,3 +69,16 @@ def test_a_word_seen_only_beside_an_address_is_masked_and_common_words_stay(spar
         assert masked[i]["n_chars"] == len(masked[i]["text"]) and masked[i]["spans"] == 1
     assert masked[10]["text"].endswith("writes from")
     assert privacy.mask_private(docs.filter("false")).columns == docs.columns
+
+
+def test_copies_of_documents_change_no_disclosure(spark):
+    """Made-up notices, each stored many times; one more notice has copies only."""
+    rng = random.Random(7)
+    notices = [f"{prose(rng, 6)} Quillfeather writes from qf@made-up.example {prose(rng, 6)}" for _ in range(5)]
+    single = f"{prose(rng, 6)} Thistledown writes from td@made-up.example {prose(rng, 6)}"
+    others = [prose(rng, 50) + " writes from" for _ in range(300)]
+    for copies in (1, 4, 40):
+        found = privacy.find_entities(documents(spark, (notices + [single]) * copies + others))
+        terms = {(r["value"], r["term"]) for r in privacy.revealing_terms(found).collect()}
+        assert ("qf@made-up.example", "quillfeather") in terms
+        assert not {term for _, term in terms} & {"thistledown", "writes", "from"}
