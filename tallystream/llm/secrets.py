@@ -33,6 +33,14 @@ class Rule(NamedTuple):
     flags: int = re.ASCII
 
 
+_KEY_BEGIN = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+#: Up to the END line, unless another block begins first. Without an END line: header
+#: lines, then long base64 runs and lines of base64 only; line ends may be written ``\\n``.
+_KEY_BODY = (
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\s|\\[rn])++[A-Za-z][A-Za-z-]*+:\x20[^\n\\]*+)*+"
+    r"(?:(?:\s|\\[rn])*+(?:[A-Za-z0-9+/=]{20,}+|(?<=[\nn])[A-Za-z0-9+/=]++(?=\s*?(?:[\r\n]|\\[rn]|\Z))))*+)"
+)
 #: The first three are the base rules; the others are public token formats.
 RULES = {
     "assign": Rule(
@@ -40,7 +48,7 @@ RULES = {
     ),
     "access": Rule(r"AKIA[A-Z0-9]+", 0, 20),
     "hex": Rule(r"[0-9a-f]{24,}"),
-    "private_key": Rule(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    "private_key": Rule(_KEY_BEGIN + _KEY_BODY),
     "web_token": Rule(r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     "chat_token": Rule(r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
 }

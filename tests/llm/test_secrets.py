@@ -49,3 +49,15 @@ def test_required_trigrams():
     assert secrets.required_trigrams("[0-9a-f]{24,}") is None
     assert secrets.required_trigrams("(abc|xyz)+q?def*") == {frozenset({"abc"}), frozenset({"xyz"})}
     assert secrets.required_trigrams("ab(c|d)e") == {frozenset({"abc", "bce"}), frozenset({"abd", "bde"})}
+
+
+def test_private_keys_are_found_whole():
+    body = "\n".join(["MIIEow+/" * 8] * 3 + ["c2hvcnQ="])
+    scan = secrets.Scanner({"private_key": secrets.RULES["private_key"]}).scan
+    for name in ("PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"):
+        begin, end = f"-----BEGIN {name}-----", f"-----END {name}-----"
+        headers = "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+        for key in (f"{begin}\n{body}\n{end}", f"{begin}{headers}{body}\n{end}", f"{begin}\n{body}", f"{begin}{headers}{body}",
+                    f"{begin}\n{body}".replace("\n", "\\n"), f"{begin}\n{body}\n{end}".replace("\n", "\n> ")):
+            for after in ("", "\nThe text goes on here.", "\n-----BEGIN CERTIFICATE-----\nMIIC\n"):
+                assert scan([f"See: {key}{after}"]) == [[(5, 0, 5 + len(key))]], (key, after)
