@@ -1,8 +1,9 @@
 """Recognise licence notices by phrases and by templates with markup.
 
-A template is licence wording in which ``[[words]]`` may be missing and ``{{n}}``
-stands for up to n words of any kind. It is compiled into an automaton over
-words. A text is accepted where all mandatory words follow each other exactly.
+A template is licence wording in which ``[[words]]`` may be missing, ``{{n}}``
+stands for up to n words of any kind and ``<<a|b>>`` for one of several wordings.
+It is compiled into an automaton over words. A text is accepted where all
+mandatory words follow each other exactly.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.llm.common import read_table
+from tallystream.llm.license_templates import TEMPLATES
 from tallystream.llm.texts import chunks
 from tallystream.session import ship_code
 
@@ -24,16 +26,6 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-TEMPLATES = {
-    "apache-2.0": "licensed under the apache license [[version]] 2 0",
-    "gpl-3.0": "licensed under [[the terms of]] the gnu general public license [[version]] 3",
-    "gpl-2.0": "licensed under [[the terms of]] the gnu general public license [[version]] 2",
-    "cc-by-4.0": "licensed under [[a creative commons attribution]] cc by 4 0",
-    "cc-by-nc-4.0": "licensed under [[a creative commons attribution noncommercial]] cc by nc 4 0",
-    "mit-notice": "{{1}} under the [[terms of the]] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software "
-    "and associated documentation files {{2}} to deal in {{1}} software without restriction",
-}
 _KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
 #: Lower-cases A-Z and turns every byte that is no part of a word into a space.
 _FOLD = bytes(low[0] if (low := bytes([b]).lower()) in [bytes([k]) for k in _KEPT] else 32 for b in range(256))
@@ -54,8 +46,11 @@ class Automaton:
     def __init__(self, template: str) -> None:
         self.steps: list[list[tuple[bytes | None, int]]] = [[]]
         self.skips: list[list[int]] = [[]]
-        for optional, free, plain in re.findall(r"\[\[(.*?)\]\]|\{\{(\d+)\}\}|([^\[{]+)", template):
+        for optional, free, choice, plain in re.findall(r"\[\[(.*?)\]\]|\{\{(\d+)\}\}|<<(.*?)>>|([^\[{<]+)", template):
             start = len(self.steps) - 1
+            if choice:
+                self._add_choice(start, choice.split("|"))
+                continue
             for word in [ANY] * int(free) if free else words_of(optional or plain):
                 if free:
                     self.skips[-1].append(start + int(free))
@@ -66,7 +61,22 @@ class Automaton:
                 self.skips[start].append(len(self.steps) - 1)
         self.last = len(self.steps) - 1
         #: The first run of plain words, which any accepted text holds.
-        self.anchor = b" ".join(words_of(max(re.findall(r"(?:^|[\]}])([^\[\]{}]+)", template), key=len)))
+        self.anchor = b" ".join(words_of(max(re.findall(r"(?:^|[\]}>])([^\[\]{}<>]+)", template), key=len)))
+
+    def _add_choice(self, start: int, wordings: list[str]) -> None:
+        ends = []
+        for wording in wordings:
+            at = start
+            for word in words_of(wording):
+                self.steps[at].append((word, len(self.steps)))
+                at = len(self.steps)
+                self.steps.append([])
+                self.skips.append([])
+            ends.append(at)
+        for end in ends:
+            self.skips[end].append(len(self.steps))
+        self.steps.append([])
+        self.skips.append([])
 
     def _closed(self, states: set[int]) -> set[int]:
         todo = list(states)
@@ -77,15 +87,15 @@ class Automaton:
         return states
 
     def accept(self, words: list[bytes], start: int) -> int | None:
-        """Where the shortest accepted run from ``start`` stops, if there is one."""
-        states = self._closed({0})
+        """Where the longest accepted run from ``start`` stops, if there is one."""
+        states, stop = self._closed({0}), None
         for i in range(start, len(words) + 1):
             if self.last in states:
-                return i
+                stop = i
             if i == len(words) or not states:
-                return None
+                break
             states = self._closed({to for s in states for word, to in self.steps[s] if word is ANY or word == words[i]})
-        return None
+        return stop
 
     def starts(self) -> set[bytes | None]:
         return {word for s in self._closed({0}) for word, _ in self.steps[s]}
@@ -104,7 +114,7 @@ def _places(joined: bytes, phrase: bytes) -> Iterator[int]:
 class Matcher:
     def __init__(self, phrases: dict[str, str], templates: dict[str, str]) -> None:
         self.phrases = [(p.encode(), len(p.split()), label) for p, label in phrases.items()]
-        self.templates = [(label, Automaton(t)) for label, t in templates.items()]
+        self.templates = [(label, Automaton(t)) for label, lines in templates.items() for t in lines.splitlines()]
 
     def match(self, text: str) -> dict:
         words = words_of(text)
@@ -141,7 +151,7 @@ COLUMNS = {
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """Licence labels of every row; ``score`` is the share of words in licence wording.
+    """Licence labels of every row; ``templates`` has one template a line; ``score`` is the share of words in licence wording.
 
     Null and empty texts have no words, no labels and a score of 0.
     """

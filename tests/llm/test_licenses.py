@@ -46,3 +46,39 @@ def test_notices_get_their_template():
     assert match("This work is licensed under CC BY-NC 4.0.")["labels"] == "cc-by,cc-by-nc-4.0"
     assert match("licensed under the GNU General Public License, version 4")["labels"] == "gpl"
     assert match("Released under the MIT License.")["score"] == 1
+
+
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        (GPL_HEADER, "gpl-3.0"),
+        (GPL_HEADER.replace("General", "Lesser General").replace("program", "library").replace("version 3", "version 2.1"), "lgpl-2.1"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by-4.0"),
+        ("Licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa-3.0"),
+        ("licensed under CC BY-SA 4.0", "cc-by-sa-4.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+        ("Released under the BSD 3-Clause License", "bsd-notice"),
+        ("Released under the 3-Clause BSD License", "bsd-notice"),
+    ],
+)
+def test_standard_notices(text, label):
+    match = licenses.Matcher({}, licenses.TEMPLATES).match
+    assert match(f"Before. {text} After.")["labels"] == label
+    assert match(text.replace("ree software", "ree hardware").replace("icense", "icence").replace("4.0", "9.0"))["labels"] == ""
+
+
+@pytest.mark.parametrize("label", [t for t in licenses.TEMPLATES if t.endswith("-text")])
+def test_whole_texts_lose_their_label_when_altered(label):
+    """Deliberately altered licence texts: one mandatory word near the end is replaced."""
+    template = re.sub(r"\{\{\d+\}\}", "Some Holder", licenses.TEMPLATES[label])
+    words = re.sub(r"<<\|?(.*?)(\|.*?)?>>|[\[\]]", r"\1", template).split()
+    match = licenses.Matcher({}, {label: licenses.TEMPLATES[label]}).match
+    whole = match(" ".join(words))
+    assert (whole["labels"], whole["score"]) == (label, 1)
+    assert match(" ".join([*words[:-3], "altered", *words[-2:]]))["labels"] == ""
