@@ -16,10 +16,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-BLOCK = 1024
+BLOCK = 2048
 #: Ids must be below this.
 MAX_IDS = 1 << 16
-_SLOTS = 512
+_SLOTS = 1024
 _ONE = 4096
 _REFRESH = 128
 _U = np.uint64

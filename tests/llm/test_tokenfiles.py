@@ -58,3 +58,9 @@ def test_stored_ids_match_the_library(spark, tmp_path):
         start += len(ids)
     tokenfiles.write_tokens(docs.filter("false"), TOKENIZER, f"{tmp_path}/none")
     assert tokenfiles.read_tokens(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_blocks_are_long_enough_to_learn_a_passage():
+    """Ids that repeat after 700 others are mostly predicted, and take far less than 16 bits each."""
+    ids = np.tile(np.random.default_rng(3).permutation(700), 40).astype(np.uint32)
+    assert len(rangecoder.encode(ids).words) < 0.8 * len(ids)
