@@ -12,7 +12,6 @@ the sums.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -27,16 +26,14 @@ from tallystream.session import ship_code
 MIN_DOCS = 3
 TOP_TERMS = 200
 #: Terms whose bitmaps are compared in one group, and terms a task counts before it hands them on.
-GROUP_TERMS, HELD_TERMS = 100_000, 500_000
-#: A run of letters, in text without capitals A-Z.
-TERM = r"[^\x00-\x60\x7B-\x7F]+"
+GROUP_TERMS, HELD_TERMS = 16_384, 500_000
+#: Lower-cases A-Z and blanks all other ASCII but a-z, so that terms stand between spaces.
+_LETTERS = bytes(c if c > 127 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 _GROUP = ("lang", "source")
-_LOWER = {c: c + 32 for c in range(65, 91)}
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term, summed over a task's documents of a source."""
-    find = re.compile(TERM).findall
     found: dict = defaultdict(lambda: (Counter(), Counter()))
 
     def rows() -> Iterator[pa.RecordBatch]:
@@ -45,7 +42,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms = [None, *uses]
             yield pa.record_batch(
                 {
-                    "lang": [lang] * len(terms), "source": [source] * len(terms), "term": pa.array(terms, pa.string()),
+                    "lang": [lang] * len(terms), "source": [source] * len(terms), "term": pa.array(terms, pa.binary()).cast(pa.string()),
                     "n": pa.array([0, *uses.values()], pa.int64()), "docs": pa.array([0, *map(docs.get, uses)], pa.int64()),
                 }
             )
@@ -56,7 +53,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, source, text in zip(*batch.columns, strict=True):
             uses, docs = found[lang.as_py() or "", source.as_py() or ""]
             held -= len(uses)
-            terms = find((text.as_py() or "").translate(_LOWER))
+            terms = (text.as_py() or "").encode().translate(_LETTERS).split()
             uses.update(terms)
             docs.update(set(terms))
             held += len(uses)
