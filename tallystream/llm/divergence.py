@@ -26,7 +26,7 @@ from tallystream.session import ship_code
 MIN_DOCS = 3
 TOP_TERMS = 200
 #: Terms whose bitmaps are compared in one group, and terms a task counts before it hands them on.
-GROUP_TERMS, HELD_TERMS = 16_384, 500_000
+GROUP_TERMS, HELD_TERMS = 100_000, 500_000
 #: Lower-cases A-Z and blanks all other ASCII but a-z, so that terms stand between spaces.
 _LETTERS = bytes(c if c > 127 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 _GROUP = ("lang", "source")
@@ -93,13 +93,11 @@ def _difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def _slices(totals: np.ndarray) -> Iterator[np.ndarray]:
-    """Terms in groups of similar frequency: many rare ones, or few that have many different counts."""
+    """Terms to compare at once: many rare ones, or few that have many different counts."""
     order = np.argsort(totals, kind="stable")
-    start = 0
-    while start < len(order):
-        size = 64 * max(1, 1024 >> int(totals[order[start]]).bit_length())
+    size = 64 * max(1, 1024 >> int(totals.min()).bit_length())
+    for start in range(0, len(order), size):
         yield order[start : start + size]
-        start += size
 
 
 def _bitmaps(term: np.ndarray, source: np.ndarray, count: np.ndarray, terms: int) -> tuple:
@@ -190,10 +188,12 @@ def divergences(docs: DataFrame, top: int = TOP_TERMS) -> DataFrame:
         .select(*_GROUP, *(F.coalesce(c, zero).alias(c) for c in ("total", "known", "lang_total"))),
         "term_sources",
     )
+    # Terms of similar frequency are compared together, so that they share few counts.
     groups = F.floor(F.col("known") / GROUP_TERMS) + 1
-    dealt = used.join(langs, "lang").select(*_GROUP, "term", "n", F.pmod(F.xxhash64("term"), groups).alias("of"))
-    asked = sources.select("*", F.explode(F.sequence(zero, groups - 1)).alias("of"))
-    sums = dealt.groupBy("lang", "of").cogroup(asked.groupBy("lang", "of")).applyInArrow(
+    of = F.struct(F.floor(F.log2("lang_n")).alias("size"), F.pmod(F.xxhash64("term"), groups).alias("part"))
+    dealt = saved(used.join(langs, "lang").select(*_GROUP, "term", "n", of.alias("of")), "dealt_terms")
+    asked = sources.join(dealt.select("lang", F.col("of").alias("compared")).distinct(), "lang", "left")
+    sums = dealt.groupBy("lang", "of").cogroup(asked.groupBy("lang", "compared")).applyInArrow(
         _compare, "lang string, source string, item string, value long"
     )
     pairs = sums.groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))

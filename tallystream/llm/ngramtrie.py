@@ -13,7 +13,7 @@ import mmap
 import numpy as np
 
 #: Steps of the quantised probabilities for each factor of ten.
-STEPS = 4096
+STEPS = 512
 ABSENT = 65535
 
 

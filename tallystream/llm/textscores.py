@@ -14,7 +14,7 @@ words count from ``MIN_CONTEXT`` occurrences on; all others leave ``p`` as it is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.common import read_table, saved
+from tallystream.llm.common import free_shuffles, read_table, saved
 from tallystream.llm.ngramtrie import ABSENT, Level, share
 from tallystream.session import ship_code
 
@@ -45,18 +45,20 @@ _NAMES = ("block", "level", "part", "tokens", "known", "data")
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Values in the narrowest type that holds them, compressed."""
+    """Values in the narrowest type that holds them, compressed byte by byte of their width."""
     values = np.ascontiguousarray(values)
     if values.dtype.kind in "iu" and values.itemsize > 1:
         low, high = (int(values.min()), int(values.max())) if len(values) else (0, 0)
         values = values.astype(np.result_type(np.min_scalar_type(low), np.min_scalar_type(high)))
-    raw = values.tobytes()
+    raw = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
     return f"{values.dtype.str},{len(raw)},".encode() + pa.compress(raw, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
     stored, size, raw = packed.split(b",", 2)
-    return np.frombuffer(pa.decompress(raw, int(size), "zstd", asbytes=True), np.dtype(stored.decode())).astype(kind)
+    stored = np.dtype(stored.decode())
+    planes = np.frombuffer(pa.decompress(raw, int(size), "zstd", asbytes=True), np.uint8).reshape(stored.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(stored).ravel().astype(kind)
 
 
 def _mail(rows: list[tuple]) -> pa.Table:
@@ -85,7 +87,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of whole texts."""
+    """Blocks of whole texts, and of each the different words with their counts, by hash."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         place = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy()) // BLOCK_CHARS
@@ -97,55 +99,75 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes, hashes, sizes = _tokens(part.column("text"))
             learn = part.column("learn").to_numpy(zero_copy_only=False).astype(bool)
             ids = part.column("doc_id")
-            data = [codes, hashes, sizes, learn, pc.fill_null(ids, 0).to_numpy(), pc.is_null(ids).to_numpy(zero_copy_only=False)]
-            row = (number, 0, 0, len(codes), int(sizes[learn].sum()), [_pack(x) for x in data])
-            yield from _mail([row]).to_batches()
+            learned = np.bincount(codes, np.repeat(learn, sizes), len(hashes)).astype(np.int64)
+            order = np.argsort(hashes)
+            data = [codes, order, sizes, learn, pc.fill_null(ids, 0).to_numpy(), pc.is_null(ids).to_numpy(zero_copy_only=False)]
+            texts = (number, 0, 0, len(codes), int(learned.sum()), [_pack(x) for x in data])
+            words = (number, 1, 0, 0, 0, [_pack(x) for x in (hashes[order], learned[order])])
+            yield from _mail([texts, words]).to_batches()
             number += 1
 
 
+def _parcels(block: int, level: int, edges: np.ndarray, context: np.ndarray, total: np.ndarray, word: np.ndarray, learned: np.ndarray) -> Iterator[tuple]:
+    """What a block asks each part of a level: contexts with totals, the words after each, counts."""
+    for part in np.flatnonzero(np.diff(edges)):
+        c, t, w, n = (x[edges[part] : edges[part + 1]] for x in (context, total, word, learned))
+        first = np.flatnonzero(np.append(True, c[1:] != c[:-1]))
+        data = (c[first], t[first], np.diff(np.append(first, len(c))), w, n)
+        yield block, level, int(part), 0, 0, [_pack(x) for x in data]
+
+
+def _ask_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Deal the words of each block by ranges of their hashes."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            hashes, learned = map(_unpack, row["data"], (np.uint64, np.int64))
+            part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            none = np.zeros(len(hashes), np.int64)
+            edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+            yield from _mail(list(_parcels(row["block"], 1, edges, none, none, hashes, learned))).to_batches()
+
+
+class _Words:
+    """What the model knows of a block's words."""
+
+    def __init__(self, order: np.ndarray, answers: list[list[bytes]]) -> None:
+        self.node, self.count = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        _, nodes, counts = zip(*answers, strict=True)
+        self.node[order] = np.concatenate([_unpack(x) for x in nodes])
+        self.count[order] = np.concatenate([_unpack(x) for x in counts])
+
+
 class _Grams:
     """The different n-grams of a block, numbered, and what the model knows of them."""
 
-    def __init__(self, context: np.ndarray, word: np.ndarray, before: _Grams | None, words: _Grams | None, learn: np.ndarray) -> None:
+    def __init__(self, context: np.ndarray, word: np.ndarray, before: _Grams | _Words, words: _Words) -> None:
         """``context`` and ``word`` number an n-gram's parts within the block; context -1: no n-gram."""
-        valid = context >= 0
+        context = np.where((context >= 0) & (before.node[context] >= 0), context, -1)
+        self.at = np.flatnonzero((context >= 0) & (words.node[word] >= 0))
+        #: Tokens after a known context that end in a word never learned.
+        self.unknown = np.flatnonzero((context >= 0) & (words.node[word] < 0))
+        self.unknown_total = before.count[context[self.unknown]]
         base = int(word.max(initial=0)) + 1
-        distinct, back = np.unique(context[valid] * base + word[valid], return_inverse=True)
-        self.of_token = np.full(len(word), -1)
-        self.of_token[valid] = back
-        self.context, self.word = distinct // base, distinct % base
-        self.learned = np.bincount(back, learn[valid], len(distinct)).astype(np.int64)
-        self.parent, self.total = before.node[self.context], before.count[self.context]
-        self.child = words.node[self.word]
+        distinct, self.of = np.unique(context[self.at] * base + word[self.at], return_inverse=True)
+        context, word = distinct // base, distinct % base
+        self.parent, self.total, self.child = before.node[context], before.count[context], words.node[word]
 
     def deal(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams to look up, in order, and where each part's begin."""
-        spread = 1 + self.total // HOT_CONTEXT
-        part = ((_mix(self.parent) + _mix(self.child) % spread.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
-        asked = np.flatnonzero((self.parent >= 0) & (self.child >= 0))
-        asked = asked[np.lexsort((self.child[asked], self.parent[asked], part[asked]))]
-        return asked, np.searchsorted(part[asked], np.arange(parts + 1))
+        """The n-grams in the order of the parts they are looked up in, and where each part's begin."""
+        spread = (1 + self.total // HOT_CONTEXT).astype(np.uint64)
+        part = (_mix(self.parent) + _mix(self.child) % spread) % np.uint64(parts)
+        part = part.astype(np.min_scalar_type(parts))
+        order = np.argsort(part, kind="stable")
+        return order, np.searchsorted(part[order], np.arange(parts + 1))
 
     def take(self, answers: list[list[bytes]], parts: int) -> None:
         """Note what the parts of the model answered."""
-        asked, _ = self.deal(parts)
-        size = len(self.parent)
-        self.code, self.node, self.count = np.full(size, ABSENT), np.full(size, -1), np.zeros(size, np.int64)
+        order, _ = self.deal(parts)
         for name, pieces in zip(("code", "node", "count"), zip(*answers, strict=True), strict=False):
-            getattr(self, name)[asked] = np.concatenate([_unpack(p) for p in pieces])
-
-
-class _Words:
-    """The different words of a block and what the model knows of them."""
-
-    def __init__(self, hashes: np.ndarray, parts: int, answers: list[list[bytes]] = ()) -> None:
-        part = (hashes % np.uint64(parts)).astype(np.int64)
-        self.order = np.lexsort((hashes, part))
-        self.edges = np.searchsorted(part[self.order], np.arange(parts + 1))
-        if answers:
-            self.node, self.count = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
-            for values, pieces in zip((self.node, self.count), list(zip(*answers, strict=True))[1:], strict=True):
-                values[self.order] = np.concatenate([_unpack(p) for p in pieces])
+            values = np.empty(len(order), np.int64)
+            values[order] = np.concatenate([_unpack(p) for p in pieces])
+            setattr(self, name, values)
 
 
 class _Block:
@@ -154,72 +176,49 @@ class _Block:
     def __init__(self, mail: pa.Table, parts: int) -> None:
         rows = sorted(mail.to_pylist(), key=lambda r: (r["level"], r["part"]))
         self.number, self.parts = rows[0]["block"], parts
-        kinds = (np.int64, np.uint64, np.int64, bool, np.int64, bool)
-        self.codes, self.hashes, self.sizes, self.learn, self.ids, self.no_id = map(_unpack, rows[0]["data"], kinds)
-        self.learned = np.repeat(self.learn, self.sizes)
-        self.answers = {r["level"]: [] for r in rows[1:]}
+        kinds = (np.int64, np.int64, np.int64, bool, np.int64, bool)
+        self.codes, order, self.sizes, self.learn, self.ids, self.no_id = map(_unpack, rows[0]["data"], kinds)
+        answers: dict[int, list] = {}
         for r in rows[1:]:
-            self.answers[r["level"]].append(r["data"])
-        self.levels: list = [_Words(self.hashes, parts, self.answers.get(1, ()))]
-        for level in sorted(self.answers)[1:]:
-            grams = self.grams()
-            grams.take(self.answers[level], parts)
-            self.levels.append(grams)
+            answers.setdefault(r["level"], []).append(r["data"])
+        self.words = _Words(order, answers.pop(1))
+        self.longer: list[_Grams] = []
+        for level in sorted(answers):
+            self.longer.append(self.grams())
+            self.longer[-1].take(answers[level], parts)
 
     def grams(self) -> _Grams:
         """The n-grams one word longer than those answered last."""
-        before = self.levels[-1]
-        if len(self.levels) == 1:
-            context = np.append(0, self.codes[:-1])
-        else:
-            context = np.append(-1, before.of_token[:-1])
-            context[np.append(True, self.codes[:-1] == 0)] = -1
-            context[(context >= 0) & (before.count[context] < MIN_CONTEXT)] = -1
-        return _Grams(context, self.codes, before, self.levels[0], self.learned)
+        if not self.longer:
+            return _Grams(np.append(0, self.codes[:-1]), self.codes, self.words, self.words)
+        before, context = self.longer[-1], np.full(len(self.codes) + 1, -1)
+        context[before.at + 1] = before.of
+        context[np.flatnonzero(self.codes == 0) + 1] = -1
+        return _Grams(context[:-1], self.codes, before, self.words)
 
     def ask(self) -> pa.Table:
-        """What to look up next, for each part of the model: contexts with totals, words, counts."""
-        level = len(self.levels) + 1
-        if not self.answers:
-            words = self.levels[0]
-            learned = np.bincount(self.codes, self.learned, len(self.hashes)).astype(np.int64)
-            zero = np.zeros(len(self.hashes), np.int64)
-            level, asked, edges = 1, words.order, words.edges
-            columns = (zero, zero, self.hashes, learned)
-        else:
-            grams = self.grams()
-            asked, edges = grams.deal(self.parts)
-            columns = (grams.parent, grams.total, grams.child, grams.learned)
-        rows = []
-        for part, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):
-            context, total, word, learned = (c[asked[start:end]] for c in columns)
-            first = np.flatnonzero(np.append(True, context[1:] != context[:-1])) if end > start else np.empty(0, np.int64)
-            runs = np.diff(np.append(first, end - start))
-            if end > start:
-                data = [_pack(x) for x in (context[first], total[first], runs, word, learned)]
-                rows.append((self.number, level, part, 0, 0, data))
-        return _mail(rows)
+        """What to look up next in each part of the model."""
+        grams = self.grams()
+        order, edges = grams.deal(self.parts)
+        learned = np.bincount(grams.of, np.repeat(self.learn, self.sizes)[grams.at], len(order)).astype(np.int64)
+        columns = (x[order] for x in (grams.parent, grams.total, grams.child, learned))
+        return _mail(list(_parcels(self.number, len(self.longer) + 2, edges, *columns)))
 
     def scores(self, tokens: int, known: int, priors: Sequence[float]) -> pa.Table:
         """One row for each text."""
-        words = self.levels[0]
-        unseen = tokens + UNSEEN * (known + 1)
-        chance = ((words.count + UNSEEN) / unseen)[self.codes]
+        chance = ((self.words.count + UNSEEN) / (tokens + UNSEEN * (known + 1)))[self.codes]
         starts = np.cumsum(self.sizes) - self.sizes
         base = np.add.reduceat(np.log10(chance), starts)
-        for grams, prior in zip(self.levels[1:], priors, strict=False):
-            seen = grams.of_token >= 0
-            at = grams.of_token[seen]
-            at_known = grams.total[at] > 0
-            total = grams.total[at]
-            better = share(grams.code[at]) + prior / (total + prior) * chance[seen]
-            chance[seen] = np.where(at_known, better, chance[seen])
+        for grams, prior in zip(self.longer, priors, strict=False):
+            chance[grams.unknown] *= prior / (grams.unknown_total + prior)
+            rest = prior / (grams.total + prior)
+            chance[grams.at] = share(grams.code)[grams.of] + rest[grams.of] * chance[grams.at]
         return pa.table(
             {
                 "doc_id": pa.array(self.ids, pa.int64(), mask=self.no_id),
                 "held_out": ~self.learn,
                 "n_tokens": self.sizes,
-                "n_known": np.add.reduceat((words.count[self.codes] > 0).astype(np.int64), starts),
+                "n_known": np.add.reduceat((self.words.count[self.codes] > 0).astype(np.int64), starts),
                 "train_tokens": np.full(len(starts), tokens, np.int64),
                 "base_score": base,
                 "score": np.add.reduceat(np.log10(chance), starts),
@@ -227,6 +226,14 @@ class _Block:
         )
 
 
+def _order(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Order by context, then word; by one number made of both where it fits in 64 bits."""
+    base = int(word.max(initial=0)) + 1
+    if int(context.max(initial=0)) * base + base < 1 << 64:
+        return np.argsort(context * np.uint64(min(base, (1 << 64) - 1)) + word)
+    return np.lexsort((word, context))
+
+
 def _answer(mail: pa.Table, parts: int, priors: Sequence[float]) -> pa.Table:
     """Build one part of a level from all it was sent, and look everything up in it."""
     level, part = mail["level"][0].as_py(), mail["part"][0].as_py()
@@ -236,7 +243,7 @@ def _answer(mail: pa.Table, parts: int, priors: Sequence[float]) -> pa.Table:
         sent.append((np.repeat(context, runs), np.repeat(total, runs), word, learned))
     context, total, word, learned = (np.concatenate(c) for c in zip(*sent, strict=True))
     use = np.flatnonzero(learned > 0)
-    use = use[np.lexsort((word[use], context[use]))]
+    use = use[_order(context[use], word[use])]
     new = np.ones(len(use), bool)
     new[1:] = (context[use][1:] != context[use][:-1]) | (word[use][1:] != word[use][:-1])
     first = np.flatnonzero(new)
@@ -246,21 +253,16 @@ def _answer(mail: pa.Table, parts: int, priors: Sequence[float]) -> pa.Table:
     rows = []
     for block, (context, _, word, _) in zip(mail["block"].to_pylist(), sent, strict=True):
         place = model.find(context, word)
-        hit = place >= 0
-        answer = [np.full(len(place), ABSENT), np.full(len(place), -1), np.zeros(len(place), np.int64)]
-        if hit.any():
-            answer[0][hit], answer[1][hit], answer[2][hit] = (
-                model.codes[place[hit]], place[hit] * parts + part, model.counts[place[hit]]
-            )
-        rows.append((block, level, part, 0, 0, [_pack(x) for x in (answer[:1] if level > len(priors) > 0 else answer)]))
+        codes = np.append(model.codes, ABSENT)[place]
+        counts = np.append(model.counts, 0)[place]
+        # Only nodes that serve as contexts later are named.
+        nodes = np.where(counts >= (1 if level == 1 else MIN_CONTEXT), place * parts + part, -1)
+        last = level > len(priors) > 0
+        rows.append((block, level, part, 0, 0, [_pack(x) for x in ((codes,) if last else (codes, nodes, np.where(nodes < 0, 0, counts)))]))
     rows[0] = (*rows[0][:4], len(use), rows[0][5])
     return _mail(rows)
 
 
-def _by_block(spark_rows: DataFrame, parts: int, use: Callable[[_Block], pa.Table], columns: str) -> DataFrame:
-    return spark_rows.groupBy("block").applyInArrow(lambda mail: use(_Block(mail, parts)), columns)
-
-
 def score_texts(docs: DataFrame, learn: Column, priors: Sequence[float] = PRIORS) -> DataFrame:
     """Log10 probability of every ``text``, by a model of the rows for which ``learn`` is true.
 
@@ -271,20 +273,24 @@ def score_texts(docs: DataFrame, learn: Column, priors: Sequence[float] = PRIORS
     """
     ship_code()
     cut = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn")).mapInArrow(_cut, _MAIL)
-    mail = saved(cut, "text_blocks")
-    size = mail.agg(F.sum("tokens").alias("all"), F.sum("known").alias("learned")).first()
+    blocks = saved(cut, "text_blocks")
+    size = blocks.agg(F.sum("tokens").alias("all"), F.sum("known").alias("learned")).first()
     parts, tokens = 1 + (size["all"] or 0) // PART_TOKENS, size["learned"] or 0
-    known = 0
+    mail, words = blocks.filter("level = 0"), blocks.filter("level = 1")
     for level in range(1, len(priors) + 2):
-        asked = _by_block(mail, parts, _Block.ask, _MAIL)
+        if level == 1:
+            asked = words.mapInArrow(lambda batches: _ask_words(batches, parts), _MAIL)
+        else:
+            asked = mail.groupBy("block").applyInArrow(lambda rows: _Block(rows, parts).ask(), _MAIL)
         answers = saved(asked.groupBy("part").applyInArrow(lambda sent: _answer(sent, parts, priors), _MAIL), "text_answers")
+        free_shuffles(docs.sparkSession)
         if level == 1:
             known = answers.agg(F.sum("known")).first()[0] or 0
         mail = mail.unionByName(answers)
     columns = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
-    return _by_block(mail, parts, lambda block: block.scores(tokens, known, priors), columns)
+    return mail.groupBy("block").applyInArrow(lambda rows: _Block(rows, parts).scores(tokens, known, priors), columns)
 
 
 def run_text_scores(spark: SparkSession, folder: str) -> DataFrame:
