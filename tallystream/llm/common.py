@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
 
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps whose result is stored."""
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 

@@ -40,6 +40,8 @@ HOT_CONTEXT = 1_000_000
 #: The end of a text, which is also what stands before its first word. No word holds white space.
 END = b"\n"
 
+#: An odd number with evenly mixed bits (the golden ratio's fraction), to hash by multiplying.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _MAIL = "block long, level int, part int, tokens long, known long, data array<binary>"
 _NAMES = ("block", "level", "part", "tokens", "known", "data")
 
@@ -69,7 +71,7 @@ def _mail(rows: list[tuple]) -> pa.Table:
 
 def _mix(values: np.ndarray) -> np.ndarray:
     """Spread numbers evenly, for dealing them to parts."""
-    mixed = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = values.astype(np.uint64) * _SPREAD
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)
 
 
@@ -133,7 +135,7 @@ class _Words:
 
     def __init__(self, order: np.ndarray, answers: list[list[bytes]]) -> None:
         self.node, self.count = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
-        _, nodes, counts = zip(*answers, strict=True)
+        nodes, counts = zip(*answers, strict=True)
         self.node[order] = np.concatenate([_unpack(x) for x in nodes])
         self.count[order] = np.concatenate([_unpack(x) for x in counts])
 
@@ -161,21 +163,26 @@ class _Grams:
         order = np.argsort(part, kind="stable")
         return order, np.searchsorted(part[order], np.arange(parts + 1))
 
-    def take(self, answers: list[list[bytes]], parts: int) -> None:
-        """Note what the parts of the model answered."""
+    def take(self, answers: list[list[bytes]], parts: int, prior: float) -> None:
+        """Note what the parts of the model answered.
+
+        As contexts of longer n-grams, those seen often enough are named by a hash.
+        Their counts follow from the quantised probabilities, exactly up to some hundreds.
+        """
         order, _ = self.deal(parts)
-        for name, pieces in zip(("code", "node", "count"), zip(*answers, strict=True), strict=False):
-            values = np.empty(len(order), np.int64)
-            values[order] = np.concatenate([_unpack(p) for p in pieces])
-            setattr(self, name, values)
+        self.share = np.empty(len(order))
+        self.share[order] = share(np.concatenate([_unpack(codes) for (codes,) in answers]))
+        self.count = np.rint(self.share * (self.total + prior)).astype(np.int64)
+        named = (self.parent.astype(np.uint64) * _SPREAD + self.child.astype(np.uint64)) & np.uint64((1 << 63) - 1)
+        self.node = np.where(self.count >= MIN_CONTEXT, named.astype(np.int64), -1)
 
 
 class _Block:
     """A block of tokens with all the answers it has so far."""
 
-    def __init__(self, mail: pa.Table, parts: int) -> None:
+    def __init__(self, mail: pa.Table, parts: int, priors: Sequence[float]) -> None:
         rows = sorted(mail.to_pylist(), key=lambda r: (r["level"], r["part"]))
-        self.number, self.parts = rows[0]["block"], parts
+        self.number, self.parts, self.priors = rows[0]["block"], parts, priors
         kinds = (np.int64, np.int64, np.int64, bool, np.int64, bool)
         self.codes, order, self.sizes, self.learn, self.ids, self.no_id = map(_unpack, rows[0]["data"], kinds)
         answers: dict[int, list] = {}
@@ -185,7 +192,7 @@ class _Block:
         self.longer: list[_Grams] = []
         for level in sorted(answers):
             self.longer.append(self.grams())
-            self.longer[-1].take(answers[level], parts)
+            self.longer[-1].take(answers[level], parts, priors[level - 2])
 
     def grams(self) -> _Grams:
         """The n-grams one word longer than those answered last."""
@@ -204,15 +211,15 @@ class _Block:
         columns = (x[order] for x in (grams.parent, grams.total, grams.child, learned))
         return _mail(list(_parcels(self.number, len(self.longer) + 2, edges, *columns)))
 
-    def scores(self, tokens: int, known: int, priors: Sequence[float]) -> pa.Table:
+    def scores(self, tokens: int, known: int) -> pa.Table:
         """One row for each text."""
         chance = ((self.words.count + UNSEEN) / (tokens + UNSEEN * (known + 1)))[self.codes]
         starts = np.cumsum(self.sizes) - self.sizes
         base = np.add.reduceat(np.log10(chance), starts)
-        for grams, prior in zip(self.longer, priors, strict=False):
+        for grams, prior in zip(self.longer, self.priors, strict=False):
             chance[grams.unknown] *= prior / (grams.unknown_total + prior)
             rest = prior / (grams.total + prior)
-            chance[grams.at] = share(grams.code)[grams.of] + rest[grams.of] * chance[grams.at]
+            chance[grams.at] = grams.share[grams.of] + rest[grams.of] * chance[grams.at]
         return pa.table(
             {
                 "doc_id": pa.array(self.ids, pa.int64(), mask=self.no_id),
@@ -253,12 +260,11 @@ def _answer(mail: pa.Table, parts: int, priors: Sequence[float]) -> pa.Table:
     rows = []
     for block, (context, _, word, _) in zip(mail["block"].to_pylist(), sent, strict=True):
         place = model.find(context, word)
-        codes = np.append(model.codes, ABSENT)[place]
-        counts = np.append(model.counts, 0)[place]
-        # Only nodes that serve as contexts later are named.
-        nodes = np.where(counts >= (1 if level == 1 else MIN_CONTEXT), place * parts + part, -1)
-        last = level > len(priors) > 0
-        rows.append((block, level, part, 0, 0, [_pack(x) for x in ((codes,) if last else (codes, nodes, np.where(nodes < 0, 0, counts)))]))
+        if level == 1:
+            answer = (np.where(place < 0, -1, place * parts + part), np.append(model.counts, 0)[place])
+        else:
+            answer = (np.append(model.codes, ABSENT)[place],)
+        rows.append((block, level, part, 0, 0, [_pack(x) for x in answer]))
     rows[0] = (*rows[0][:4], len(use), rows[0][5])
     return _mail(rows)
 
@@ -281,8 +287,9 @@ def score_texts(docs: DataFrame, learn: Column, priors: Sequence[float] = PRIORS
         if level == 1:
             asked = words.mapInArrow(lambda batches: _ask_words(batches, parts), _MAIL)
         else:
-            asked = mail.groupBy("block").applyInArrow(lambda rows: _Block(rows, parts).ask(), _MAIL)
+            asked = mail.groupBy("block").applyInArrow(lambda rows: _Block(rows, parts, priors).ask(), _MAIL)
         answers = saved(asked.groupBy("part").applyInArrow(lambda sent: _answer(sent, parts, priors), _MAIL), "text_answers")
+        del asked  # Spark keeps the shuffle files of a plan that is still referred to.
         free_shuffles(docs.sparkSession)
         if level == 1:
             known = answers.agg(F.sum("known")).first()[0] or 0
@@ -290,7 +297,7 @@ def score_texts(docs: DataFrame, learn: Column, priors: Sequence[float] = PRIORS
     columns = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
-    return mail.groupBy("block").applyInArrow(lambda rows: _Block(rows, parts).scores(tokens, known, priors), columns)
+    return mail.groupBy("block").applyInArrow(lambda rows: _Block(rows, parts, priors).scores(tokens, known), columns)
 
 
 def run_text_scores(spark: SparkSession, folder: str) -> DataFrame:
