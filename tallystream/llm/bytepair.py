@@ -28,8 +28,9 @@ from tallystream.session import ship_code
 
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces per recursive query, and pieces remembered.
-PIECE_CHUNK, REMEMBERED = 50_000, 1_000_000
+#: Characters of text handled at once, pieces per recursive query, and characters of
+#: pieces and their ids remembered: together they bound a task's memory.
+CHUNK, PIECE_CHUNK, REMEMBERED = 1_000_000, 50_000, 12_000_000
 #: Longer pieces are contracted one by one: each step of the query touches all
 #: tokens of a piece, which would cost time with the square of its length.
 LONG_PIECE = 200
@@ -82,7 +83,8 @@ class BytePairs:
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(PATTERN)
         self.known: dict[str, str] = {}
-        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.remembered = 0
+        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "text": [t.decode("latin-1") for t in ranks]})
         self._table("merges", pa.table(dict(zip(("l", "r", "rank"), merges.T.copy(), strict=True))))
         self._table("vocabulary", vocabulary)
@@ -140,9 +142,12 @@ class BytePairs:
     def encode(self, texts: list[str]) -> list[str]:
         """The ids of each text, in decimal and separated by spaces."""
         cut = [self.split.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED:
+        if self.remembered > REMEMBERED:
             self.known.clear()
-        self.learn(list(set().union(*cut) - self.known.keys()))
+            self.remembered = 0
+        new = list(set().union(*cut) - self.known.keys())
+        self.learn(new)
+        self.remembered += sum(len(p) + len(self.known[p]) for p in new)
         return [" ".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
@@ -171,7 +176,7 @@ def digest_tokens(docs: DataFrame, ranks_file: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks_file)
         for batch in batches:
-            for at, texts in chunks(batch.column("text")):
+            for at, texts in chunks(batch.column("text"), CHUNK):
                 ids = codec.encode(texts)
                 back = codec.decode([np.fromstring(x, np.int32, sep=" ") for x in ids])
                 yield pa.record_batch(
