@@ -104,6 +104,9 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+SCHEMAS["finale_log"] = SCHEMAS["sms_log"]
+SCHEMAS["league_spawns"], SCHEMAS["league_attempts"] = SCHEMAS["spawns"], SCHEMAS["attempts"]
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
