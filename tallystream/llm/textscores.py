@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.common import free_shuffles, read_table, saved
+from tallystream.llm.common import read_table, saved, shuffles_removed
 from tallystream.llm.ngramtrie import ABSENT, Level, share
 from tallystream.session import ship_code
 
@@ -288,9 +288,8 @@ def score_texts(docs: DataFrame, learn: Column, priors: Sequence[float] = PRIORS
             asked = words.mapInArrow(lambda batches: _ask_words(batches, parts), _MAIL)
         else:
             asked = mail.groupBy("block").applyInArrow(lambda rows: _Block(rows, parts, priors).ask(), _MAIL)
-        answers = saved(asked.groupBy("part").applyInArrow(lambda sent: _answer(sent, parts, priors), _MAIL), "text_answers")
-        del asked  # Spark keeps the shuffle files of a plan that is still referred to.
-        free_shuffles(docs.sparkSession)
+        with shuffles_removed(docs.sparkSession):
+            answers = saved(asked.groupBy("part").applyInArrow(lambda sent: _answer(sent, parts, priors), _MAIL), "text_answers")
         if level == 1:
             known = answers.agg(F.sum("known")).first()[0] or 0
         mail = mail.unionByName(answers)
