@@ -19,9 +19,14 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json(text: Column | str) -> Column:
-    """True for exactly one valid JSON value, with nothing after it."""
-    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), "array<string>", STRICT)
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    """True for exactly one valid JSON value, with nothing after it.
+
+    A second value, made from the text's hash, is put behind the text: only if the
+    text is one whole value are there two in the end, the second unchanged.
+    """
+    mark = F.xxhash64(_col(text)).cast("string")
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
+    return F.coalesce(F.transform(F.array(values), lambda v: (F.size(v) == 2) & (F.get(v, 1) == mark))[0], F.lit(False))
 
 
 def parse_object(text: Column | str, values: str = OBJECT_OF_TEXT) -> Column:

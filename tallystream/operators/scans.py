@@ -194,3 +194,29 @@ def chain_steps(
     return out.withColumn("_chain_first", F.coalesce("_first_in", "_start_before")).drop(
         "_b", "_start_id", "_first_in", "_start_before"
     )
+
+
+def with_running_total(df: DataFrame, key: str, order: str, value: str, width: int, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and at each ``order``.
+
+    ``order`` is a long. A key's rows are cut into buckets of ``order``, each
+    ``width`` wide, so that a frequent key is summed in many tasks; only the
+    buckets' totals are summed key by key.
+    """
+    cut = df.withColumn("_part", floor_div(order, width))
+    totals = cut.groupBy(key, "_part").agg(F.sum(value).alias("_sum"))
+    below = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    lower = totals.select(key, "_part", F.coalesce(F.sum("_sum").over(below), F.lit(0)).alias("_below"))
+    within = Window.partitionBy(key, "_part").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    summed = cut.withColumn("_within", F.sum(value).over(within)).join(lower, [key, "_part"])
+    return summed.withColumn(out, F.col("_below") + F.col("_within")).drop("_part", "_below", "_within")
+
+
+def with_place(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``: 1 plus the number of rows with a larger ``value``; equal values share a place.
+
+    Only the different values, with their numbers of rows, are put in order together.
+    """
+    larger = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    places = df.groupBy(value).agg(F.count("*").alias("_n")).select(value, (1 + F.coalesce(F.sum("_n").over(larger), F.lit(0))).alias(out))
+    return df.join(places, value)

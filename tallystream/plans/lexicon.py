@@ -16,7 +16,7 @@ from tallystream.functions.text import word_tokens
 from tallystream.functions.time import utc_date_of_seconds
 from tallystream.operators.chains import walk
 from tallystream.operators.sampling import draw_rows
-from tallystream.session import fresh_dir, fresh_table, work_root
+from tallystream.session import fresh_dir, fresh_table, scalar, work_root
 from tallystream.sources import lexicon as pages_source
 from tallystream.sources.sinks import append_rows, ensure_table
 from tallystream.sources.tables import columns, read_table
@@ -251,6 +251,37 @@ def run_daily_happiness(spark: SparkSession, root: str) -> DataFrame:
     return daily_happiness(message_scores(log, current_word_list(_pages(spark, root))))
 
 
+def happiness_shifts(log: DataFrame, word_list: DataFrame) -> DataFrame:
+    """How far each word moves each day's happiness from that of the whole log.
+
+    Words are counted per day first; each word then carries its days' counts, and
+    is laid out over all days, so that words absent on a day are there too.
+    """
+    scores = word_list.where(F.col("happs").isNotNull()).select("word", "happs")
+    tokens = log.select(utc_date_of_seconds("date").alias("day"), F.explode(word_tokens("message")).alias("word"))
+    counts = tokens.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n")).join(scores, "word")
+    work_root(log.sparkSession)
+    counts = counts.checkpoint()  # read three times below
+    total = counts.agg(F.struct(F.sum("n").alias("n"), (F.sum(F.col("happs") * F.col("n")) / F.sum("n")).alias("mean")))
+    per_day = counts.groupBy("day").agg(F.sum("n").alias("day_n"))
+    days = per_day.agg(F.collect_list(F.struct("day", "day_n")))
+    words = counts.groupBy("word", "happs").agg(
+        F.sum("n").alias("word_n"), F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("on")
+    )
+    laid_out = words.select("*", scalar(total).alias("log"), scalar(days).alias("days")).select("*", F.inline("days"))
+    day_share = F.coalesce(F.try_element_at("on", F.col("day")), F.lit(0)) / F.col("day_n")
+    log_share = F.col("word_n") / F.col("log.n")
+    return laid_out.select(
+        "day", "word", "happs", day_share.alias("day_share"), log_share.alias("log_share"),
+        ((F.col("happs") - F.col("log.mean")) * (day_share - log_share)).alias("shift"),
+    )
+
+
+def run_happiness_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Each word's part in each day's happiness."""
+    return happiness_shifts(read_table(spark, root, "sms_log"), current_word_list(_pages(spark, root)))
+
+
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
 

@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.functions.text import is_vote, normalize_choice
-from tallystream.functions.time import floor_to
+from tallystream.functions.time import MICROS_PER_SECOND, epoch_micros, floor_div, floor_to
 from tallystream.operators.lookup import require_unique
-from tallystream.sources.tables import in_stored_order, read_table
+from tallystream.operators.scans import with_place, with_running_total
+from tallystream.plans.requests import ingest
+from tallystream.session import fresh_dir, fresh_table
+from tallystream.sources.sinks import append_rows
+from tallystream.sources.tables import SCHEMAS, in_stored_order, read_table
 
 # The poll's keyword, as sent in each vote message.
 KEYWORD = "bdxio"
@@ -268,3 +272,56 @@ def run_late_vote_audit(spark: SparkSession, root: str) -> DataFrame:
     watermark.
     """
     return late_votes(in_stored_order(_log(spark, root)))
+
+
+def decide_when_asked(contests: DataFrame, log: DataFrame, routes: DataFrame, keyword: str = KEYWORD,
+                      bucket_s: int = 3600) -> DataFrame:
+    """Winner and link of every contest on the votes dated at or before its ``asked_at``.
+
+    Votes are counted per choice and second, and lined up by time with the
+    contests' choices; a running total per choice then answers every contest, so
+    no contest meets the votes one by one.
+    """
+    require_unique(routes, "choice", "the route table")
+    cast = votes(log, keyword).groupBy("choice", F.col("date").alias("second")).agg(F.count(F.lit(1)).alias("n"))
+    side = lambda i: F.struct(F.lit(i).alias("side"), F.col(f"choice{i}").alias("choice"))
+    second = floor_div(epoch_micros("asked_at"), MICROS_PER_SECOND).alias("second")
+    asked = contests.select("contest_id", second, F.inline(F.array(side(1), side(2)))).where(F.col("choice").isNotNull())
+    line = cast.unionByName(asked.withColumn("n", F.lit(0).cast("long")), allowMissingColumns=True)
+    seen = with_running_total(line, "choice", "second", "n", bucket_s, "nb").where(F.col("contest_id").isNotNull())
+    of = lambda i: F.coalesce(F.max(F.when(F.col("side") == i, F.col("nb"))), F.lit(0)).cast("long").alias(f"nb{i}")
+    counted = contests.join(seen.groupBy("contest_id").agg(of(1), of(2)), "contest_id", "left").fillna(0, ["nb1", "nb2"])
+    return route_winner(pick_winner(counted), routes).select(
+        "contest_id", "asked_at", "choice1", "choice2", "nb1", "nb2", "winner", "url"
+    )
+
+
+def run_replay_poll(spark: SparkSession, root: str) -> DataFrame:
+    """Log every gateway request behind the stored messages, then decide each
+    contest on the votes that had arrived when it was asked.
+    """
+    out, log = fresh_dir(spark, "replay_poll"), fresh_table("replayed_log")
+    append_rows(_log(spark, root), log, SCHEMAS["sms_log"], f"{out}/log")
+    ingest(read_table(spark, root, "sms_requests"), log, fresh_table("replayed_rejects"), f"{out}/log", f"{out}/rejects")
+    return decide_when_asked(read_table(spark, root, "contests"), spark.table(log), read_table(spark, root, "routes"))
+
+
+def stuffing(log: DataFrame, threshold: int = 20, keyword: str = KEYWORD) -> DataFrame:
+    """What each choice keeps, and where it places, if a phone counts once per surge.
+
+    A surge is a minute in which a choice got ``threshold`` votes. Votes without a
+    number are never surplus. Votes are first counted per choice, minute and phone.
+    """
+    phones = votes(log, keyword).groupBy(F.col("choice").alias("message"), _seconds_bucket("date", 60).alias("minute"), "telnumber")
+    counted = phones.agg(F.count(F.lit(1)).alias("n"))
+    extra = F.when(F.col("telnumber") != "", F.col("n") - 1).otherwise(0)
+    minutes = counted.groupBy("message", "minute").agg(F.sum("n").alias("votes"), F.sum(extra).alias("extra"))
+    surplus = F.sum(F.when(F.col("votes") >= threshold, F.col("extra")).otherwise(0))
+    choices = minutes.groupBy("message").agg(F.sum("votes").alias("nb"), surplus.alias("surplus"))
+    placed = with_place(with_place(choices.withColumn("kept", F.col("nb") - F.col("surplus")), "nb", "place"), "kept", "kept_place")
+    return placed.select("message", "nb", "surplus", "kept", "place", "kept_place")
+
+
+def run_stuffing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Votes that phones repeated within surges of the live finals, and the places without them."""
+    return stuffing(read_table(spark, root, "finale_log"))

@@ -122,9 +122,9 @@ def body_string_fields(requests: DataFrame) -> DataFrame:
     Members keep their case; a repeated name counts once, with its last
     value; non-string values give no row.
     """
-    obj = parse_object("body", OBJECT_OF_VARIANT)
+    parsed = requests.select("request_id", parse_object("body", OBJECT_OF_VARIANT).alias("obj"))
     return (
-        requests.select("request_id", F.explode(last_entries(obj)).alias("e"))
+        parsed.select("request_id", F.explode(last_entries("obj")).alias("e"))
         .where(F.schema_of_variant(F.col("e.value")) == F.lit("STRING"))
         .select(
             "request_id",

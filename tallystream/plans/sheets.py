@@ -11,8 +11,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallystream.plans.polls import tally
 from tallystream.session import fresh_dir, fresh_table
-from tallystream.sources.sheets import TAB, canonical_json_record, latest_exports, parsed, records
+from tallystream.sources.sheets import TAB, canonical_json_record, last_place, latest_exports, parsed, records
 from tallystream.sources.sinks import append_rows
 from tallystream.sources.tables import columns, read_table
 
@@ -149,3 +150,30 @@ def changes(exports: DataFrame) -> DataFrame:
 def run_sheet_changes(spark: SparkSession, root: str) -> DataFrame:
     """Records added or removed between a tab's two latest exports."""
     return changes(_exports(spark, root))
+
+
+PROGRAMME = ("title", "speaker", "vote_code")
+
+
+def talk_votes(exports: DataFrame, counts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every talk of the programme tabs with its votes, its place in its tab and its link.
+
+    A tab is a programme if its header has all names of ``PROGRAMME``; of a name
+    that repeats, the last field counts. ``counts`` is a tally of votes.
+    """
+    recs = records(parsed(latest_exports(exports))).where(F.col("fields") == F.col("expected"))
+    for name in PROGRAMME:
+        recs = recs.where(F.array_contains("header", name))
+    field = lambda name: F.get("_fields", last_place(F.col("header"), F.lit(name)).cast("int")).alias(name)
+    talks = recs.select(*TAB, "record_no", *map(field, PROGRAMME))
+    counted = talks.join(counts.select(F.col("message").alias("vote_code"), "nb"), "vote_code", "left").fillna(0, ["nb"])
+    linked = counted.join(routes.select(F.col("choice").alias("vote_code"), "url"), "vote_code", "left").fillna("", ["url"])
+    # A tab comes from one exported text, which bounds this window.
+    place = F.rank().over(Window.partitionBy(*TAB).orderBy(F.desc("nb"))).cast("long")
+    return linked.select(*TAB, "record_no", *PROGRAMME, "nb", place.alias("place"), "url")
+
+
+def run_talk_votes(spark: SparkSession, root: str) -> DataFrame:
+    """The audience vote for every talk of the conference programmes."""
+    counts = tally(read_table(spark, root, "sms_log"))
+    return talk_votes(_exports(spark, root), counts, read_table(spark, root, "routes"))

@@ -61,9 +61,18 @@ def json_record(names: Column, fields: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
+def last_place(names: Column, name: Column) -> Column:
+    """Index of the last of ``names`` equal to ``name``; their number if none is."""
+    return F.size(names) - F.array_position(F.reverse(names), name)
+
+
 def canonical_json_record(names: Column, fields: Column) -> Column:
-    """``json_record`` with members sorted by name, so equal objects compare equal."""
-    pairs = F.array_sort(F.arrays_zip(names.alias("n"), fields.alias("v")))
+    """``json_record`` with members sorted by name, so equal objects compare equal.
+
+    Of members with the same name, the last one counts, as JSON parsers take it.
+    """
+    pairs = F.arrays_zip(names.alias("n"), fields.alias("v"))
+    pairs = F.array_sort(F.filter(pairs, lambda p, i: last_place(names, p["n"]) == i))
     return json_record(F.transform(pairs, lambda p: p["n"]), F.transform(pairs, lambda p: p["v"]))
 
 
