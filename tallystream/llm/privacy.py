@@ -9,6 +9,8 @@ entity, as a share of the entity's own information. Words at or above
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from tallystream.llm.common import LETTER_WORD, ascii_lower, let, matches, read_
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    # Only whole runs of 12 to 19 digits; shorter and longer ones hold no card number.
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "term")
@@ -30,6 +33,9 @@ MIN_SHARED = 3
 NEAR = 80
 MIN_TERM = 4
 SPAN = "struct<start: int, rank: int, stop: int, value: string>"
+#: Integers gathered in one block, and characters in a piece of text (a power of two's exponent).
+_BLOCK, _PIECE = 256, 10
+_LAST = (1 << 31) - 1
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -53,28 +59,66 @@ def _valid(kind: str, found: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def before_each(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integers, all those before it joined from 0 on.
+
+    Adding to an array copies it, so the results are gathered in short blocks and
+    the time grows with their number, not its square.
+    """
+    none = F.array().cast("array<int>")
+
+    def collect(start: Column, items: Column) -> Column:
+        zero = F.struct(start.cast("int").alias("at"), none.alias("out"))
+        step = lambda acc, v: F.struct(join(acc["at"], v).cast("int").alias("at"), F.array_append(acc["out"], acc["at"]).alias("out"))
+        return F.aggregate(items, zero, step, lambda acc: acc["out"])
+
+    def blocks(v: Column) -> Column:
+        block = lambda first: F.slice(v, first + 1, F.lit(_BLOCK))
+        firsts = F.sequence(F.lit(0), F.size(v) - 1, F.lit(_BLOCK))
+        totals = F.transform(firsts, lambda first: F.aggregate(block(first), F.lit(0), lambda a, x: join(a, x).cast("int")))
+        return let(
+            collect(F.lit(0), totals),
+            lambda starts: F.flatten(F.transform(firsts, lambda first, b: collect(F.get(starts, b), block(first)))),
+        )
+
+    return let(values, lambda v: F.when(F.size(v) == 0, none).otherwise(blocks(v)))
+
+
+def pieces(text: Column) -> Column:
+    """``text`` in pieces of equal length, in which any place is found quickly."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _PIECE}}}"), F.lit(0))
+
+
+def cut(parts: Column, start: Column, stop: Column) -> Column:
+    """The characters from ``start`` to before ``stop`` of a text in pieces."""
+    first, last = F.shiftright(start, _PIECE), F.shiftright(stop, _PIECE)
+    inside = lambda place: place.bitwiseAND((1 << _PIECE) - 1)
+    head = F.coalesce(F.substr(F.get(parts, first), inside(start) + 1, stop - start), F.lit(""))
+    between = F.array_join(F.slice(parts, first + 2, last - first - 1), "")
+    tail = F.coalesce(F.substr(F.get(parts, last), F.lit(1), inside(stop)), F.lit(""))
+    return F.when(last > first, F.concat(head, between, tail)).otherwise(head)
+
+
 def spans_of(text: Column, pattern: Column, rank: int) -> Column:
     """All matches as spans, in code points; ``stop`` is exclusive."""
 
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-
     def build(both: Column) -> Column:
-        def add(acc: Column, i: Column) -> Column:
-            value = F.get(both["found"], i)
-            start = acc["stop"] + F.length(F.get(both["gaps"], i))
-            stop = (start + F.length(value)).cast("int")
-            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), value.alias("value"))
-            return F.struct(stop.alias("stop"), F.array_append(acc["spans"], span).alias("spans"))
-
-        zero = F.struct(F.lit(0).alias("stop"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(both["found"]) - 1), zero, add, lambda acc: acc["spans"])
-
-    return let(
-        found,
-        lambda f: F.when(F.size(f) == 0, F.array().cast(f"array<{SPAN}>")).otherwise(
-            let(F.struct(f.alias("found"), F.split(text, pattern, -1).alias("gaps")), build)
-        ),
-    )
+        def span(value: Column, i: Column) -> Column:
+            start = F.get(both["before"], i) + F.length(F.get(both["gaps"], i))
+            stop = start + F.length(value)
+            return F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), value.alias("value"))
+
+        return F.transform(both["found"], span)
+
+    def place(found: Column) -> Column:
+        def lengths(gaps: Column) -> Column:
+            widths = F.transform(found, lambda value, i: F.length(F.get(gaps, i)) + F.length(value))
+            before = before_each(widths, lambda a, n: a + n)
+            return let(F.struct(found.alias("found"), gaps.alias("gaps"), before.alias("before")), build)
+
+        return F.when(F.size(found) == 0, F.array().cast(f"array<{SPAN}>")).otherwise(let(F.split(text, pattern, -1), lengths))
+
+    return let(F.regexp_extract_all(text, pattern, F.lit(0)), place)
 
 
 def base_spans(text: Column) -> Column:
@@ -86,20 +130,16 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def find_entities(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``row`` (the input row), its ``key``, ``body`` (null: empty) and base ``spans``."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(
-        F.struct("*").alias("row"), row_key(F.col("doc_id"), F.col(text)).alias("key"), body.alias("body")
-    )
-    return rows.withColumn("spans", let(F.col("body"), base_spans))
+def find_entities(docs: DataFrame) -> DataFrame:
+    """``row`` (the input row), its ``key`` and base ``spans``, stored so that they are found once."""
+    rows = docs.select(F.struct("*").alias("row"), row_key(F.col("doc_id"), F.col("text")).alias("key"))
+    return saved(rows.withColumn("spans", let(F.coalesce("row.text", F.lit("")), base_spans)), "privacy_entities")
 
 
-def _near(body: Column, span: Column) -> Column:
+def _near(parts: Column, span: Column) -> Column:
     """Words fully inside the text around a span."""
     start = F.greatest(span["start"] - NEAR, F.lit(0))
-    before = F.substr(body, start + 1, span["start"] - start)
-    after = F.substr(body, span["stop"] + 1, F.lit(NEAR))
+    before, after = cut(parts, start, span["start"]), cut(parts, span["stop"], span["stop"] + NEAR)
     before = F.when(start > 0, F.regexp_replace(before, rf"^(?:{LETTER_WORD})", "")).otherwise(before)
     after = F.when(F.length(after) == NEAR, F.regexp_replace(after, rf"(?:{LETTER_WORD})$", "")).otherwise(after)
     return F.concat_ws("\n", before, after)
@@ -113,12 +153,13 @@ def _words(near: Column) -> Column:
 def revealing_terms(found: DataFrame) -> DataFrame:
     """``value`` and ``term`` for each word whose disclosure reaches the threshold.
 
-    ``found`` has ``key``, ``body`` and ``spans``. All shares are shares of
+    ``found`` is what ``find_entities`` returns. All shares are shares of
     documents, so copies change none. Only different surroundings are evidence:
     a word and an entity need ``MIN_SHARED`` of them.
     """
-    places = F.transform(
-        "spans", lambda s: F.struct(s["value"].alias("value"), ascii_lower(_near(F.col("body"), s)).alias("near"))
+    places = let(
+        pieces(F.col("row.text")),
+        lambda parts: F.transform("spans", lambda s: F.struct(s["value"].alias("value"), ascii_lower(_near(parts, s)).alias("near"))),
     )
     around = saved(found.filter(F.size("spans") > 0).select(places.alias("places")), "privacy_surroundings")
 
@@ -156,7 +197,7 @@ def revealing_terms(found: DataFrame) -> DataFrame:
         return likely.select("value", "term")
     terms = saved(likely.select("term").distinct(), "privacy_terms")
     seen = (
-        found.select(F.explode(F.array_distinct(matches(ascii_lower(F.col("body")), LETTER_WORD))).alias("term"))
+        found.select(F.explode(F.array_distinct(matches(ascii_lower(F.col("row.text")), LETTER_WORD))).alias("term"))
         .join(terms, "term")
         .groupBy("term")
         .agg(F.count("*").alias("docs"))
@@ -176,44 +217,53 @@ def find_private(found: DataFrame) -> DataFrame:
     pattern = F.concat(F.lit("(?<![^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F])(?:"), F.array_join("terms", "|"),
                        F.lit(")(?![^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F])"))
 
-    def beside(term: Column) -> Column:
-        """Near an entity, and not part of one."""
-        gap = lambda s, by: (term["start"] < s["stop"] + by) & (term["stop"] > s["start"] - by)
-        return F.exists("spans", lambda s: gap(s, NEAR)) & ~F.exists("spans", lambda s: gap(s, 0))
+    def apart(both: Column) -> Column:
+        """Base spans, and the terms that are near an entity but not part of one."""
+        base = lambda s: s["rank"] < len(PATTERNS)
+        # The largest end of the entities before each span, and the least start of those after it.
+        passed = before_each(F.transform(both, lambda s: F.when(base(s), s["stop"]).otherwise(0)), F.greatest)
+        ahead = before_each(F.transform(F.reverse(both), lambda s: F.when(base(s), _LAST - s["start"]).otherwise(0)), F.greatest)
 
-    terms = F.filter(spans_of(ascii_lower(F.col("body")), pattern, len(PATTERNS)), beside)
-    merged = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", terms)))
-    return found.join(by_row, "key", "left").withColumn("spans", merged).drop("terms")
+        def stays(e: Column) -> Column:
+            def keep(s: Column, i: Column) -> Column:
+                before, after = F.get(e["passed"], i), _LAST - F.get(e["ahead"], F.size(both) - 1 - i)
+                near = ((before > 0) & (before > s["start"] - NEAR)) | (after - NEAR < s["stop"])
+                return base(s) | (near & (before <= s["start"]) & (after >= s["stop"]))
+
+            return F.filter(both, keep)
 
+        return let(F.struct(passed.alias("passed"), ahead.alias("ahead")), stays)
 
-def mask(body: Column, spans: Column) -> Column:
-    """``body`` with every span replaced by its kind in brackets; overlaps become one."""
+    terms = spans_of(ascii_lower(F.col("row.text")), pattern, len(PATTERNS))
+    merged = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(let(F.array_sort(F.concat("spans", terms)), apart))
+    return found.join(by_row, "key", "left").withColumn("spans", merged).drop("terms")
 
-    def merge(acc: Column, s: Column) -> Column:
-        last = F.element_at(acc, -1)
-        joined = F.struct(last["start"], last["rank"], F.greatest(last["stop"], s["stop"]).alias("stop"), last["value"])
-        return F.when((F.size(acc) > 0) & (F.get(acc, F.size(acc) - 1)["stop"] > s["start"]),
-                      F.array_append(F.slice(acc, F.lit(1), F.size(acc) - 1), joined)).otherwise(F.array_append(acc, s))
 
+def mask(text: Column, spans: Column) -> Column:
+    """``text`` with every span replaced by its kind in brackets; overlaps become one."""
     tags = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    whole = F.aggregate(spans, F.array().cast(f"array<{SPAN}>"), merge)
 
-    def rebuild(parts: Column) -> Column:
-        def piece(s: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(parts, i - 1)["stop"], F.lit(0))
-            return F.concat(F.substr(body, start + 1, s["start"] - start), F.get(tags, s["rank"]))
+    stops = F.transform(spans, lambda s: s["stop"])
+
+    def rebuild(both: Column) -> Column:
+        parts = both["parts"]
+
+        def piece(span: Column, i: Column) -> Column:
+            # A span that begins inside those before it only lengthens them.
+            at = F.get(both["before"], i)
+            return F.when(span["start"] >= at, F.concat(cut(parts, at, span["start"]), F.get(tags, span["rank"]))).otherwise("")
 
-        end = F.get(parts, F.size(parts) - 1)["stop"]
-        return F.concat(F.array_join(F.transform(parts, piece), ""), F.substr(body, end + 1, F.length(body)))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), cut(parts, F.array_max(stops), F.length(text)))
 
-    return F.when(F.size(spans) == 0, body).otherwise(let(whole, rebuild))
+    both = F.struct(pieces(text).alias("parts"), before_each(stops, F.greatest).alias("before"))
+    return F.when(F.size(spans) == 0, text).otherwise(let(both, rebuild))
 
 
 def mask_private(docs: DataFrame) -> DataFrame:
     """``docs`` with private spans masked in ``text`` and ``n_chars`` counted anew; null texts stay null."""
     marked = find_private(find_entities(docs))
     touched = F.col("row.text").isNotNull() & (F.size("spans") > 0)
-    text = F.when(touched, mask(F.col("body"), F.col("spans"))).otherwise(F.col("row.text"))
+    text = F.when(touched, mask(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
     masked = marked.select("row", "spans", text.alias("new"))
     changes = {"text": F.col("new"), "n_chars": F.when(F.size("spans") > 0, F.length("new").cast("long")).otherwise(F.col("row.n_chars"))}
     return masked.select(*(changes.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
@@ -227,7 +277,7 @@ def listed(spans: Column) -> Column:
 
 def run_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data and revealing words of every document."""
-    found = find_entities(read_table(spark, folder, "documents"))
+    found = find_entities(read_table(spark, folder, "documents").select("doc_id", "text"))
     marked = find_private(found)
     base = F.filter("spans", lambda s: s["rank"] < len(PATTERNS))
     counts = [

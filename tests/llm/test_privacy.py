@@ -71,6 +71,29 @@ def test_a_word_seen_only_beside_an_address_is_masked_and_common_words_stay(spar
     assert privacy.mask_private(docs.filter("false")).columns == docs.columns
 
 
+def plain_mask(text, spans):
+    """Overlapping spans become one, named for the first."""
+    out, at = [], 0
+    for start, _, stop, kind in spans:
+        if start >= at:
+            out.append(text[at:start] + f"[{kind.upper()}]")
+        at = max(at, stop)
+    return "".join(out) + text[at:]
+
+
+def test_very_long_texts_are_found_and_masked_in_linear_time(spark):
+    """Texts of over a million characters, full of numbers and addresses made up for the test."""
+    rng = random.Random(9)
+    parts = ["12", "3456,", "4111 1111 1111 1111;", "1.2.3.4/", "a.b@c.de", "+49 30 123456 x", "é", "\U0001f600 "]
+    texts = ["12, 345; " * 120_000, "4111111111111111," * 60_000, " ".join(rng.choices(parts, k=150_000)), "1.2.3.4@a.b", "", None]
+    found = {r["doc_id"]: r for r in privacy.find_entities(documents(spark, texts)).select("row.doc_id", "spans").collect()}
+    masked = {r["doc_id"]: r["text"] for r in privacy.mask_private(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        want = expected(text)
+        assert [(s["start"], s["rank"], s["stop"]) for s in found[i]["spans"]] == [s[:3] for s in want]
+        assert masked[i] == (None if text is None else plain_mask(text, want))
+
+
 def test_copies_of_documents_change_no_disclosure(spark):
     """Made-up notices, each stored many times; one more notice has copies only."""
     rng = random.Random(7)
