@@ -49,7 +49,8 @@ RULES = {
     "access": Rule(r"AKIA[A-Z0-9]+", 0, 20),
     "hex": Rule(r"[0-9a-f]{24,}"),
     "private_key": Rule(_KEY_BEGIN + _KEY_BODY),
-    "web_token": Rule(r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    # A run that is no token's first part is matched too, with an empty group, so that it is read once.
+    "web_token": Rule(r"\beyJ[A-Za-z0-9_-]{8,}+(\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++|)", 1, 1),
     "chat_token": Rule(r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
 }
 BASE = ("assign", "access", "hex")
@@ -143,7 +144,11 @@ class Scanner:
 
 
 def find_secrets(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
-    """``doc_id`` and ``spans`` (kind, start, stop in code points) of every row; null texts have none."""
+    """``doc_id`` and ``spans`` (kind, start, stop in code points) of every row.
+
+    Null and empty texts have none, and repeated rows each give a row. Long texts
+    are searched whole; the time grows with their length.
+    """
     ship_code()
     kinds = [*rules]
 

@@ -61,3 +61,19 @@ def test_private_keys_are_found_whole():
                     f"{begin}\n{body}".replace("\n", "\\n"), f"{begin}\n{body}\n{end}".replace("\n", "\n> ")):
             for after in ("", "\nThe text goes on here.", "\n-----BEGIN CERTIFICATE-----\nMIIC\n"):
                 assert scan([f"See: {key}{after}"]) == [[(5, 0, 5 + len(key))]], (key, after)
+
+
+def test_web_tokens_are_found_after_a_hyphen_and_in_linear_time():
+    scan = secrets.Scanner({"web_token": secrets.RULES["web_token"]}).scan
+    token = "eyJhbGciOiJ9.eyJzdWIiOiIx.c2lnbmF0"
+    texts = ["x-" + token, "eyJ-" * 300_000, "eyJ-" * 300_000 + token, f"eyJhbGciOiJ9.{token}", f"eyJ.{token} eyJhbGciOiJ9.eyJ.a"]
+    assert scan(texts) == [
+        [(2, 0, 2 + len(token))], [], [(0, 0, 1_200_000 + len(token))], [(0, 0, 38)],
+        [(4, 0, 4 + len(token))],
+    ]
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    docs = documents(spark, ["token = abcdefgh", None, "token = abcdefgh"]).selectExpr("*", "1 AS spans", "2 AS kind")
+    assert sorted(len(r["spans"]) for r in secrets.find_secrets(docs).collect()) == [0, 1, 1]
+    assert secrets.find_secrets(docs.filter("false")).count() == 0
