@@ -44,7 +44,11 @@ class WordTokenizer:
         self.word.normalizer = normalizers.Sequence([])
         self.word.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.split = regex.compile(WORDS)
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.known: dict[str, str] = {}
+        #: Characters compared so far, and those that the two libraries class differently.
+        self.compared: set[str] = set()
+        self.differing: set[str] = set()
 
     def _normal(self, text: str) -> str:
         try:
@@ -53,14 +57,33 @@ class WordTokenizer:
             return self.whole.normalizer.normalize_str(text)
         return text.lower()  # Latin-1 text is composed already
 
+    def _unlike(self, words: set[str]) -> set[str]:
+        """Words with a character that the tokenizer's own split puts in another class."""
+        for c in set().union(*words) - self.compared:
+            probe = f"a{c}a 1{c}1 !{c}!"
+            own = [place for _, place in self.whole.pre_tokenizer.pre_tokenize_str(probe)]
+            if own != [m.span() for m in self.split.finditer(probe)]:
+                self.differing.add(c)
+            self.compared.add(c)
+        return {w for w in words if not self.differing.isdisjoint(w)} if self.differing else set()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text; one with special tokens or unlike characters is encoded as a whole."""
         words = [self.split.findall(self._normal(t)) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
+        new = set().union(*words) - self.known.keys()
+        unlike = self._unlike(new)
+        new = list(new - unlike)
         ids = self.word.encode_batch_fast(new, add_special_tokens=False)
         self.known.update((w, " ".join(map(str, e.ids))) for w, e in zip(new, ids, strict=True))
-        return [np.fromstring(" ".join(map(self.known.__getitem__, w)), np.uint32, sep=" ") for w in words]
+        out = []
+        for text, split in zip(texts, words, strict=True):
+            if any(s in text for s in self.special) or (unlike and not unlike.isdisjoint(split)):
+                out.append(np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32))
+            else:
+                out.append(np.fromstring(" ".join(map(self.known.__getitem__, split)), np.uint32, sep=" "))
+        return out
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int = END) -> None:

@@ -43,14 +43,13 @@ def test_confident_predictions_leave_room_for_surprises():
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs TOKENIZER_DIR")
 def test_stored_ids_match_the_library(spark, tmp_path):
     rng = random.Random(22)
-    texts = odd_texts(rng) + ["É́ ΑΣ ΑΣ. ﬁ İ é", "don't we'll 123", "\x00\x85\xa0x"] + [prose(rng, rng.randint(1, 80)) for _ in range(60)]
+    texts = odd_texts(rng) + ["É́ ΑΣ ΑΣ. ﬁ İ é", "don't we'll 123", "\x00\x85\xa0x", "a <|endoftext|>b"] + [prose(rng, rng.randint(1, 80)) for _ in range(60)]
     rows = [(i * 3, t, "", "", 0) for i, t in enumerate(texts)] + [(None, "no id", "", "", 0)]
     rng.shuffle(rows)
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS start", "2 AS part")
     tokenfiles.write_tokens(docs, TOKENIZER, f"{tmp_path}/tokens")
     found = tokenfiles.digest_ids(tokenfiles.read_tokens(spark, f"{tmp_path}/tokens")).collect()
     library, start = Tokenizer.from_file(TOKENIZER), 0
-    library.encode_special_tokens = True
     assert len(found) == len(rows)
     for row, (doc_id, text, *_) in zip(sorted(found, key=lambda r: r["start"]), sorted(rows, key=lambda r: -1 if r[0] is None else r[0]), strict=True):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
@@ -60,6 +59,19 @@ def test_stored_ids_match_the_library(spark, tmp_path):
     assert tokenfiles.read_tokens(spark, f"{tmp_path}/none").count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs TOKENIZER_DIR")
+def test_every_character_gets_the_library_s_ids():
+    library, words = Tokenizer.from_file(TOKENIZER), tokenfiles.WordTokenizer(TOKENIZER)
+    texts = [
+        "".join(f"a{chr(c)}b {chr(c)}! 1{chr(c)}{chr(c)} " for c in range(at, at + 16) if not 0xD800 <= c < 0xE000)
+        for at in range(0, 0x30000, 16)
+    ]
+    # Twice, as words and characters are remembered.
+    for part in (texts, texts[:200]):
+        for text, ids in zip(part, words.encode(part), strict=True):
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_blocks_are_long_enough_to_learn_a_passage():
     """Ids that repeat after 700 others are mostly predicted, and take far less than 16 bits each."""
     ids = np.tile(np.random.default_rng(3).permutation(700), 40).astype(np.uint32)
