@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.operators.lookup import require_unique
 from tallystream.plans.polls import KEYWORD, decide, tally, votes
+from tallystream.session import work_root
 from tallystream.streaming import publish_version
 
 
@@ -37,11 +38,16 @@ def tally_stream(log: DataFrame, out: str, checkpoint: str, keyword: str = KEYWO
 def decisions_stream(log: DataFrame, contests: DataFrame, routes: DataFrame, out: str,
                      checkpoint: str, keyword: str = KEYWORD,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Publish every contest's decision after every micro-batch of votes."""
+    """Publish every contest's decision after every micro-batch of votes.
+
+    A join may skip counts that no contest asks for, but running counts are only
+    saved where they are read to the end, so the tally is stored before it is joined.
+    """
     require_unique(routes, "choice", "the route table")
+    work_root(log.sparkSession)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(decide(contests, batch, routes), out, batch_id)
+        publish_version(decide(contests, batch.checkpoint(), routes), out, batch_id)
 
     return _start(tally(log, keyword), "complete", checkpoint, trigger, publish)
 

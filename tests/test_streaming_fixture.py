@@ -6,7 +6,9 @@ import datetime as dt
 import os
 
 from tallystream.sources.tables import SCHEMAS, stream_table
+from tallystream.streaming import latest_version
 from tallystream.streaming.bursts import bursts_stream
+from tallystream.streaming.polls import decisions_stream
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -31,3 +33,21 @@ def test_runs_resume_and_drop_late_ticks(spark, tmp_path):
         ("b", 3, "2024-01-01T00:00:00.999Z"),
         ("b", 2, "2024-01-01T00:00:11.999Z"),
     ])
+
+
+def test_decisions_with_votes_that_no_contest_asks_for(spark, tmp_path):
+    landing, out, checkpoint = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    contests = spark.createDataFrame([(1, "a1", "a2", T0)], SCHEMAS["contests"])
+    routes = spark.createDataFrame([("a1", "https://slides.example.org/1")], SCHEMAS["routes"])
+    joins = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(joins)
+    spark.conf.set(joins, "-1")  # as if the contests were many
+    try:
+        for run in (1, 2):
+            log = [(i, "1", f"bdxio x{i}") for i in range(100)] + [(0, "1", "bdxio a1")]
+            spark.createDataFrame(log, SCHEMAS["sms_log"]).write.mode("append").parquet(landing)
+            decisions_stream(stream_table(spark, landing, "sms_log"), contests, routes, out, checkpoint).awaitTermination()
+            got = [tuple(r) for r in latest_version(spark, out).collect()]
+            assert got == [(1, "a1", "a2", run, 0, "a1", "https://slides.example.org/1")]
+    finally:
+        spark.conf.set(joins, before)
