@@ -1,11 +1,12 @@
 """Typed words matched to live words as both streams arrive.
 
-Events are grouped by (session, text) and handled by a stateful pandas
-function. Each key buffers its events until the watermark passes them and
-only then applies them in event-time order (drops before keystrokes at
-equal times, then by id), so the outcome does not depend on how rows fall
-into micro-batches. An event-time timeout wakes a key once its buffered
-events are final and its newest word has expired.
+The state of a game session holds its live words, one per text, and the events
+that the watermark has not passed yet. A stateful pandas function applies these
+only once they are final, in event-time order (drops before keystrokes at equal
+times, then by id), so the outcome does not depend on how rows fall into
+micro-batches. Calling the function costs more than the few events of one word,
+so it is called for a session, not for each of its words. An event-time timeout
+wakes a session once its buffered events are final and its newest word has expired.
 """
 
 from __future__ import annotations
@@ -25,46 +26,46 @@ TTL_US = 8_400_000
 
 OUTCOME_SCHEMA = "spawn_id long, outcome string, attempt_id long"
 STATE_SCHEMA = (
-    "pending_us array<long>, pending_kind array<int>, pending_id array<long>, "
-    "cur_id long, cur_us long, cur_consumed boolean"
+    "pending_us array<long>, pending_kind array<int>, pending_id array<long>, pending_text array<string>, "
+    "live_text array<string>, live_id array<long>, live_us array<long>"
 )
 
 
 def advance(key, batches: Iterator[pd.DataFrame], state: GroupState, ttl_us: int = TTL_US):
-    """Apply the events of one key that the watermark has made final."""
+    """Apply the events of one session that the watermark has made final."""
+    events, live = [], {}  # live: the unmatched word of each text, as its id and time
     if state.exists:
-        p_us, p_kind, p_id, cur_id, cur_us, consumed = state.get
-        events = list(zip(p_us, p_kind, p_id))
-    else:
-        events, cur_id, cur_us, consumed = [], None, None, False
+        *waiting, texts, ids, times = state.get
+        events, live = list(zip(*waiting)), dict(zip(texts, zip(ids, times)))
     for pdf in batches:
-        events.extend(zip(pdf["us"].tolist(), pdf["kind"].tolist(), pdf["id"].tolist()))
+        events.extend(zip(*(pdf[c].tolist() for c in ("us", "kind", "id", "text"))))
     wm_ms = state.getCurrentWatermarkMs()
     wm_us = wm_ms * 1000
-    events.sort()
+    events.sort(key=lambda e: e[:3])
     out, pending = [], []
-    for us, kind, ident in events:
+    for event in events:
+        us, kind, ident, text = event
         if us >= wm_us:
-            pending.append((us, kind, ident))
-        elif kind == 0:
-            if cur_id is not None and not consumed:
-                out.append((cur_id, "replaced" if us - cur_us < ttl_us else "expired", None))
-            cur_id, cur_us, consumed = ident, us, False
-        elif cur_id is not None and not consumed and 0 <= us - cur_us < ttl_us:
-            out.append((cur_id, "matched", ident))
-            consumed = True
-    if cur_id is not None and cur_us + ttl_us <= wm_us:
-        if not consumed:
-            out.append((cur_id, "expired", None))
-        cur_id, cur_us, consumed = None, None, False
-    if pending or cur_id is not None:
-        state.update((
-            [e[0] for e in pending], [e[1] for e in pending], [e[2] for e in pending],
-            cur_id, cur_us, consumed,
-        ))
+            pending.append(event)
+            continue
+        word_id, word_us = live.get(text, (None, None))
+        if kind == 0:
+            if word_id is not None:
+                out.append((word_id, "replaced" if us - word_us < ttl_us else "expired", None))
+            live[text] = ident, us
+        elif word_id is not None and 0 <= us - word_us < ttl_us:
+            out.append((word_id, "matched", ident))
+            del live[text]
+    for text, (word_id, word_us) in list(live.items()):
+        if word_us + ttl_us <= wm_us:
+            out.append((word_id, "expired", None))
+            del live[text]
+    if pending or live:
+        columns = list(map(list, zip(*pending))) or [[], [], [], []]
+        state.update((*columns, list(live), [w[0] for w in live.values()], [w[1] for w in live.values()]))
         # Wake once, when every buffered event is final and the newest word
-        # has expired, unless new events for the key arrive first.
-        newest = max([cur_us or 0] + [e[0] for e in pending if e[1] == 0])
+        # has expired, unless new events of the session arrive first.
+        newest = max([w[1] for w in live.values()] + [e[0] for e in pending if e[1] == 0], default=0)
         last = pending[-1][0] if pending else 0
         state.setTimeoutTimestamp(max(last // 1000, (newest + ttl_us) // 1000, wm_ms + 1))
     else:
@@ -93,7 +94,7 @@ def word_outcomes(spawns: DataFrame, attempts: DataFrame, delay: str = "10 secon
         F.col("attempt_id").alias("id"), F.col("typed_at").alias("ts"),
         epoch_micros("typed_at").alias("us"),
     ).withWatermark("ts", delay)
-    return drops.unionByName(typed).groupBy("session_id", "text").applyInPandasWithState(
+    return drops.unionByName(typed).groupBy("session_id").applyInPandasWithState(
         advance, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 

@@ -8,6 +8,7 @@ import os
 from tallystream.sources.tables import SCHEMAS, stream_table
 from tallystream.streaming import latest_version
 from tallystream.streaming.bursts import bursts_stream
+from tallystream.streaming.matching import outcomes_stream
 from tallystream.streaming.polls import decisions_stream
 
 T0 = dt.datetime(2024, 1, 1)
@@ -51,3 +52,19 @@ def test_decisions_with_votes_that_no_contest_asks_for(spark, tmp_path):
             assert got == [(1, "a1", "a2", run, 0, "a1", "https://slides.example.org/1")]
     finally:
         spark.conf.set(joins, before)
+
+
+def test_words_of_a_session_share_one_state(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("in", "out", "cp"))
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    spawns = [(i, 7, f"w{i}", 0, at(i)) for i in range(20)] + [(20, 7, "w19", 0, at(20)), (99, 8, "end", 0, at(900))]
+    attempts = [(0, 7, "w0", at(0)), (1, 7, "w1", at(9.4)), (2, 7, "w2", at(10.399)), (3, 7, "w2", at(10.4)), (99, 8, "end", at(900))]
+    spark.createDataFrame(spawns, SCHEMAS["spawns"]).write.parquet(f"{landing}/spawns")
+    spark.createDataFrame(attempts, SCHEMAS["attempts"]).write.parquet(f"{landing}/attempts")
+    query = outcomes_stream(stream_table(spark, f"{landing}/spawns", "spawns"),
+                            stream_table(spark, f"{landing}/attempts", "attempts"), out, checkpoint)
+    query.awaitTermination()
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) == 2
+    got = {r.spawn_id: (r.outcome, r.attempt_id) for r in spark.read.parquet(out).collect()}
+    settled = {0: ("matched", 0), 2: ("matched", 2), 19: ("replaced", None)}
+    assert got == {i: settled.get(i, ("expired", None)) for i in range(21)}
