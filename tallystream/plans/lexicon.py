@@ -199,26 +199,24 @@ def run_lexicon_score_changes(spark: SparkSession, root: str) -> DataFrame:
 def message_scores(log: DataFrame, word_list: DataFrame) -> DataFrame:
     """Per log row with a message: tokens, scored tokens and their mean score.
 
-    Tokens are exploded, looked up in the word list with one join, and
-    folded back per row; each row is tagged with an id first so repeated
-    rows stay separate.
+    Rows are numbered, so that repeated rows stay separate, and stored, so that
+    the numbers hold. Only numbers and words are joined. A frequent word is
+    looked up once per few thousand rows, so that no task gets all of its rows.
     """
-    scores = word_list.select("word", "happs")
+    work_root(log.sparkSession)
     rows = log.where(F.col("message").isNotNull()).select(
         "date", "telnumber", "message", F.monotonically_increasing_id().alias("_row"),
         word_tokens("message").alias("_tokens"),
-    )
-    tokens = rows.select(
-        "_row", "date", "telnumber", "message", F.size("_tokens").alias("tokens"),
-        F.explode_outer("_tokens").alias("word"),
-    )
-    scored = tokens.join(scores, "word", "left")
-    return scored.groupBy("_row", "date", "telnumber", "message", "tokens").agg(
+    ).checkpoint()
+    words = rows.select("_row", F.shiftright("_row", 12).alias("_part"), F.explode("_tokens").alias("word"))
+    scores = words.select("_part", "word").distinct().join(word_list.select("word", "happs"), "word")
+    sums = words.join(scores, ["_part", "word"]).groupBy("_row").agg(
         F.count("happs").alias("scored"), F.sum("happs").alias("happs_sum")
-    ).select(
-        "date", "telnumber", "message", F.col("tokens").cast("long").alias("tokens"), "scored",
-        "happs_sum",
-        F.when(F.col("scored") > 0, F.col("happs_sum") / F.col("scored")).alias("happiness"),
+    )
+    scored = F.coalesce("scored", F.lit(0))
+    return rows.join(sums, "_row", "left").select(
+        "date", "telnumber", "message", F.size("_tokens").cast("long").alias("tokens"), scored.alias("scored"),
+        "happs_sum", F.when(scored > 0, F.col("happs_sum") / scored).alias("happiness"),
     )
 
 

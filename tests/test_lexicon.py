@@ -12,6 +12,7 @@ import regex
 
 from tallystream.plans import lexicon as lx
 from tallystream.sources import lexicon as src
+from tallystream.sources.tables import SCHEMAS
 
 MISSING = object()
 
@@ -286,3 +287,17 @@ def test_daily_happiness_matches_brute_force(spark, data_dir):
         for r in lx.run_daily_happiness(spark, root).collect()
     }
     assert got == want
+
+
+def _grouped(df) -> str:
+    """The lines of the plan that group rows."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "\n".join(line for line in plan.splitlines() if "Aggregate [" in line)
+
+
+def test_days_are_scored_without_grouping_message_texts(spark):
+    log = spark.createDataFrame([(0, "1", "Good good day"), (5, "2", "bad"), (86400, "1", "?")], SCHEMAS["sms_log"])
+    words = spark.createDataFrame([("good", 8.0), ("bad", 2.0)], "word string, happs double")
+    days = lx.daily_happiness(lx.message_scores(log, words))
+    assert "message#" not in _grouped(days)
+    assert [tuple(r)[1:] for r in days.orderBy("day").collect()] == [(2, 3, 6.0), (1, 0, None)]
