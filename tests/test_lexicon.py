@@ -301,3 +301,12 @@ def test_days_are_scored_without_grouping_message_texts(spark):
     days = lx.daily_happiness(lx.message_scores(log, words))
     assert "message#" not in _grouped(days)
     assert [tuple(r)[1:] for r in days.orderBy("day").collect()] == [(2, 3, 6.0), (1, 0, None)]
+
+
+def test_messages_are_scored_without_grouping_their_texts(spark):
+    log = spark.createDataFrame([(0, "1", "Good bad new")] * 2 + [(1, None, "?"), (2, "3", None)], SCHEMAS["sms_log"])
+    words = spark.createDataFrame([("good", 8.0), ("bad", 2.0), ("new", None)], "word string, happs double")
+    scored = lx.message_scores(log, words)
+    assert "message#" not in _grouped(scored)
+    got = sorted(tuple(r) for r in scored.drop("happs_sum").collect())
+    assert [r[2:] for r in got] == [("Good bad new", 3, 2, 5.0)] * 2 + [("?", 0, 0, None)]
