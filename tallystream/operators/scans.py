@@ -1,10 +1,12 @@
 """Ordered scans that stay distributed when a key or the whole table is hot.
 
-``time_runs`` and ``chain_steps`` split each key's timeline into buckets
-one gap wide, so that no window partition holds more than one gap's worth
-of rows (``time_runs`` first combines equal times map-side); the per-key
-steps then run on per-bucket summaries and run boundaries only, whose
-number is bounded by the time span rather than by the row count.
+``time_runs`` splits each key's timeline into buckets of many gaps, finds the
+runs of each bucket, and joins only those at the edges of buckets key by key.
+
+``chain_steps`` splits each key's timeline into buckets one gap wide, so that
+no window partition holds more than one gap's worth of rows; the per-key steps
+then run on per-bucket summaries, whose number is bounded by the time span
+rather than by the row count.
 
 ``with_max_before`` is a two-level parallel scan: fixed buckets of the order
 column are scanned locally, and only the buckets' maxima are scanned in one
@@ -21,6 +23,22 @@ from pyspark.sql import functions as F
 from tallystream.functions.time import floor_div
 
 
+#: Width of a bucket of ``time_runs``, in gaps.
+GAPS_PER_BUCKET = 1024
+
+
+def _joined(pieces: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Join a key's pieces ``first, last, points, weight`` that are under ``gap`` apart."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    apart = F.col("first") - F.lag("last").over(order) >= F.lit(gap)
+    numbered = pieces.withColumn("_apart", F.coalesce(apart.cast("long"), F.lit(0)))
+    numbered = numbered.withColumn("_run", F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum("points").alias("points"), F.sum("weight").alias("weight"),
+    ).drop("_run")
+
+
 def time_runs(
     points: DataFrame,
     keys: Sequence[str],
@@ -38,83 +56,19 @@ def time_runs(
     """
     keys = list(keys)
     w = F.col(weight) if weight else F.lit(1)
+    width = gap * GAPS_PER_BUCKET
     # Equal times are combined map-side before any shuffle, so a bucket sends
     # at most its distinct times onward however many rows share them.
-    pts = (
-        points.groupBy(*keys, F.col(t).alias("_t"))
-        .agg(F.sum(w).cast("long").alias("_w"))
-        .withColumn("_b", floor_div("_t", gap))
-    )
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t")
-    pts = pts.select(
-        *keys,
-        "_t",
-        "_w",
-        "_b",
-        F.lag("_t").over(in_bucket).alias("_prev_in"),
-        F.lead("_t").over(in_bucket).alias("_next_in"),
-        F.sum("_w").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("_cw_in"),
-        F.row_number().over(in_bucket).alias("_cn_in"),
-    )
-    buckets = pts.groupBy(*keys, "_b").agg(
-        F.min("_t").alias("_bmin"),
-        F.max("_t").alias("_bmax"),
-        F.sum("_w").alias("_bw"),
-        F.count(F.lit(1)).alias("_bn"),
-    )
-    by_key = Window.partitionBy(*keys).orderBy("_b")
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(
-        *keys,
-        "_b",
-        F.lag("_bmax").over(by_key).alias("_prev_b"),
-        F.lead("_bmin").over(by_key).alias("_next_b"),
-        F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_w_before"),
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_n_before"),
-    )
-    # Rename the bucket side so the self-join has no ambiguous columns.
-    renamed = {c: f"_r{i}" for i, c in enumerate([*keys, "_b"])}
-    right = buckets.select(
-        *[F.col(c).alias(renamed[c]) for c in [*keys, "_b"]],
-        "_prev_b", "_next_b", "_w_before", "_n_before",
-    )
-    cond = None
-    for c in [*keys, "_b"]:
-        part = F.col(c).eqNullSafe(F.col(renamed[c]))
-        cond = part if cond is None else cond & part
-    joined = pts.join(right, cond, "inner").select(
-        *keys,
-        "_t",
-        "_w",
-        F.coalesce("_prev_in", "_prev_b").alias("_prev"),
-        F.coalesce("_next_in", "_next_b").alias("_next"),
-        (F.col("_w_before") + F.col("_cw_in")).alias("_cw"),
-        (F.col("_n_before") + F.col("_cn_in")).alias("_cn"),
-    )
-    gap_lit = F.lit(gap)
-    bounds = joined.select(
-        *keys,
-        "_t",
-        "_w",
-        "_cw",
-        "_cn",
-        (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= gap_lit)).alias("_start"),
-        (F.col("_next").isNull() | (F.col("_next") - F.col("_t") >= gap_lit)).alias("_end"),
-    ).where(F.col("_start") | F.col("_end"))
-    order = Window.partitionBy(*keys).orderBy("_t")
-
-    def end_of(c: str) -> Column:
-        return F.when(F.col("_end"), F.col(c)).otherwise(F.lead(c).over(order))
-
-    runs = bounds.select(
-        *keys,
-        "_start",
-        F.col("_t").alias("first"),
-        end_of("_t").alias("last"),
-        (end_of("_cn") - F.col("_cn") + 1).alias("points"),
-        (end_of("_cw") - F.col("_cw") + F.col("_w")).alias("weight"),
+    pts = points.groupBy(*keys, F.col(t).alias("first")).agg(F.sum(w).cast("long").alias("weight")).select(
+        *keys, floor_div("first", width).alias("_b"), "first", F.col("first").alias("last"),
+        F.lit(1).cast("long").alias("points"), "weight",
     )
-    return runs.where("_start").drop("_start")
+    runs = _joined(pts, [*keys, "_b"], gap)
+    # Only a run within a gap of its bucket's edge can go on in the next bucket.
+    # These few meet per key; the others stay among those of their bucket.
+    start = F.col("_b") * F.lit(width)
+    inside = (F.col("first") - start >= F.lit(gap)) & (start + F.lit(width) - F.col("last") >= F.lit(gap))
+    return _joined(runs.withColumn("_b", F.when(inside, F.col("_b"))), [*keys, "_b"], gap).drop("_b")
 
 
 def with_max_before(df: DataFrame, order: str, value: str, width: int, out: str = "before") -> DataFrame:

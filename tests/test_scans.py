@@ -7,6 +7,7 @@ null keys and long runs that cross many buckets.
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -77,3 +78,14 @@ def test_max_before(spark):
     got = with_max_before(df, "o", "v", 7).collect()
     assert len(got) == len(rows)
     assert all(r.before == want[r.o] for r in got)
+
+
+def test_time_runs_order_no_whole_key(spark):
+    # One run over two bucket edges, one that ends at an edge, and one after it.
+    times = [*range(5, 3 * 10240 - 5, 9), 4 * 10240 - 1, 4 * 10240 + 9, 4 * 10240 + 18]
+    runs = time_runs(spark.createDataFrame([("k", t) for t in times], "key string, t long"), ["key"], "t", 10)
+    last = times[-4]
+    assert sorted(tuple(r) for r in runs.collect()) == [
+        ("k", 5, last, len(times) - 3, len(times) - 3), ("k", 40959, 40959, 1, 1), ("k", 40969, 40978, 2, 2)]
+    windows = re.findall(r"windowspecdefinition\((.*?) (?:ASC|DESC)", runs._jdf.queryExecution().optimizedPlan().toString())
+    assert windows and all("_b#" in w for w in windows)
