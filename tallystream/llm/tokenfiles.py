@@ -11,14 +11,15 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer
 
 from tallystream.llm import rangecoder
 from tallystream.llm.common import read_table
@@ -27,62 +28,58 @@ from tallystream.session import fresh_dir, ship_code
 
 TOKENIZER = "word_bpe_49k.json"
 END = 2
-#: Characters of text in one stored run, and words whose ids are remembered.
-RUN_CHARS, REMEMBERED = 8_000_000, 1_000_000
-#: The tokenizer's own split of normalised text into words.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Characters of text in one stored run.
+RUN_CHARS = 8_000_000
+#: Bytes of strings and ids that a task remembers, and strings that it encodes at once.
+REMEMBERED, AT_ONCE = 32_000_000, 10_000
 STORED = "part int, before long, doc_ids array<long>, sizes array<long>, words binary, blocks array<int>, checksums array<long>"
 
 
 class WordTokenizer:
-    """Ids as the tokenizer gives them, with each different word encoded once."""
+    """Ids as the tokenizer gives them, with each different string between white space encoded once.
+
+    The tokenizer drops white space and joins nothing across it. What is known is
+    held in a few flat arrays, as Python objects for every string would take several
+    times the memory.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.whole, self.word = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.word.encode_special_tokens = True
-        self.word.normalizer = normalizers.Sequence([])
-        self.word.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.split = regex.compile(WORDS)
-        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-        self.known: dict[str, str] = {}
-        #: Characters compared so far, and those that the two libraries class differently.
-        self.compared: set[str] = set()
-        self.differing: set[str] = set()
-
-    def _normal(self, text: str) -> str:
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return self.whole.normalizer.normalize_str(text)
-        return text.lower()  # Latin-1 text is composed already
-
-    def _unlike(self, words: set[str]) -> set[str]:
-        """Words with a character that the tokenizer's own split puts in another class."""
-        for c in set().union(*words) - self.compared:
-            probe = f"a{c}a 1{c}1 !{c}!"
-            own = [place for _, place in self.whole.pre_tokenizer.pre_tokenize_str(probe)]
-            if own != [m.span() for m in self.split.finditer(probe)]:
-                self.differing.add(c)
-            self.compared.add(c)
-        return {w for w in words if not self.differing.isdisjoint(w)} if self.differing else set()
+        self.tokenizer = Tokenizer.from_file(path)
+        #: Added tokens that hold white space themselves; texts with one are encoded whole.
+        self.spaced = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if len(t.content.split()) > 1]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, new: pa.Array) -> None:
+        """Add strings and their ids, a few at a time."""
+        ids, sizes = [self.ids], []
+        for at in range(0, len(new), AT_ONCE):
+            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new.slice(at, AT_ONCE).to_pylist(), add_special_tokens=False)]
+            sizes += map(len, coded)
+            ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
+        self.known, self.ids = pa.concat_arrays([self.known, new]), np.concatenate(ids)
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text; one with special tokens or unlike characters is encoded as a whole."""
-        words = [self.split.findall(self._normal(t)) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set().union(*words) - self.known.keys()
-        unlike = self._unlike(new)
-        new = list(new - unlike)
-        ids = self.word.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, " ".join(map(str, e.ids))) for w, e in zip(new, ids, strict=True))
-        out = []
-        for text, split in zip(texts, words, strict=True):
-            if any(s in text for s in self.special) or (unlike and not unlike.isdisjoint(split)):
-                out.append(np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32))
-            else:
-                out.append(np.fromstring(" ".join(map(self.known.__getitem__, split)), np.uint32, sep=" "))
+        """Ids of each text."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words, ends = pc.list_flatten(split).dictionary_encode(), split.offsets.to_numpy()
+        if self.known.nbytes + self.ids.nbytes > REMEMBERED:
+            self._forget()
+        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self.known)))
+        if len(new):
+            self._learn(new)
+        place = pc.index_in(words.dictionary, self.known).to_numpy()[words.indices.to_numpy()]
+        start, size = self.ends[place], self.ends[place + 1] - self.ends[place]
+        before = np.append(0, np.cumsum(size))
+        ids = self.ids[np.repeat(start - before[:-1], size) + np.arange(before[-1])]
+        out = np.split(ids, before[ends[1:-1]])
+        for i, text in enumerate(texts if self.spaced else []):
+            if any(s in text for s in self.spaced):
+                out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         return out
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
+from itertools import islice, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -72,6 +75,21 @@ def test_every_character_gets_the_library_s_ids():
             assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs TOKENIZER_DIR")
+def test_remembered_words_take_little_memory():
+    """Texts with very many different words must not fill a task's memory."""
+    words, n = tokenfiles.WordTokenizer(TOKENIZER), 40_000
+    text = " ".join(map("".join, islice(product("abcdefghij", repeat=5), n)))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        words.encode([text])
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 80 * n
+
+
 def test_blocks_are_long_enough_to_learn_a_passage():
     """Ids that repeat after 700 others are mostly predicted, and take far less than 16 bits each."""
     ids = np.tile(np.random.default_rng(3).permutation(700), 40).astype(np.uint32)
