@@ -64,7 +64,8 @@ BAD_SCHEMA = columns(
 def all_tabs_to_json(exports: DataFrame, out: str) -> DataFrame:
     """Write every tab's records under ``out/records/spreadsheet_id=…/sheet_id=…``.
 
-    Malformed records go to ``out/set_aside`` with their tab and record_no.
+    Malformed records go to one table in ``out/set_aside`` with their tab and
+    record_no, as a folder for every tab would cost more than the records.
     Each tab's records come from one exported cell, so they are written by
     the task that parsed it, with no extra shuffle. The records are read back
     with the ids declared as text, as partition inference would turn '00'
@@ -78,7 +79,7 @@ def all_tabs_to_json(exports: DataFrame, out: str) -> DataFrame:
         good = recs.where(F.col("record").isNotNull()).select("record_no", "record", *TAB)
         bad = recs.where(F.col("record").isNull()).select("record_no", "fields", "expected", *TAB)
         good.write.mode("errorifexists").partitionBy(*TAB).parquet(f"{out}/records")
-        bad.write.mode("errorifexists").partitionBy(*TAB).parquet(f"{out}/set_aside")
+        bad.write.mode("errorifexists").parquet(f"{out}/set_aside")
     finally:
         recs.unpersist()
     back = spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records")
