@@ -47,20 +47,28 @@ _NAMES = ("block", "level", "part", "tokens", "known", "data")
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Values in the narrowest type that holds them, compressed byte by byte of their width."""
+    """Values in the narrowest type that holds them, compressed byte by byte of their width.
+
+    Of ascending numbers, only the steps between them are kept.
+    """
     values = np.ascontiguousarray(values)
+    steps = values.dtype.kind in "iu" and bool((values[1:] >= values[:-1]).all())
+    if steps:
+        values = np.append(values[:1], np.diff(values))
     if values.dtype.kind in "iu" and values.itemsize > 1:
         low, high = (int(values.min()), int(values.max())) if len(values) else (0, 0)
         values = values.astype(np.result_type(np.min_scalar_type(low), np.min_scalar_type(high)))
     raw = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return f"{values.dtype.str},{len(raw)},".encode() + pa.compress(raw, "zstd", asbytes=True)
+    return f"{values.dtype.str},{len(raw)},{steps:d}".encode() + pa.compress(raw, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
     stored, size, raw = packed.split(b",", 2)
+    steps, raw = raw[:1] == b"1", raw[1:]
     stored = np.dtype(stored.decode())
     planes = np.frombuffer(pa.decompress(raw, int(size), "zstd", asbytes=True), np.uint8).reshape(stored.itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(stored).ravel().astype(kind)
+    values = np.ascontiguousarray(planes.T).view(stored).ravel().astype(kind)
+    return np.cumsum(values, dtype=kind) if steps else values
 
 
 def _mail(rows: list[tuple]) -> pa.Table:
@@ -138,6 +146,7 @@ class _Words:
         nodes, counts = zip(*answers, strict=True)
         self.node[order] = np.concatenate([_unpack(x) for x in nodes])
         self.count[order] = np.concatenate([_unpack(x) for x in counts])
+        self.node[self.count == 0] = -1
 
 
 class _Grams:
@@ -261,7 +270,8 @@ def _answer(mail: pa.Table, parts: int, priors: Sequence[float]) -> pa.Table:
     for block, (context, _, word, _) in zip(mail["block"].to_pylist(), sent, strict=True):
         place = model.find(context, word)
         if level == 1:
-            answer = (np.where(place < 0, -1, place * parts + part), np.append(model.counts, 0)[place])
+            # Words without a count repeat the place before them, so that places ascend.
+            answer = (np.maximum.accumulate(place) * parts + part, np.append(model.counts, 0)[place])
         else:
             answer = (np.append(model.codes, ABSENT)[place],)
         rows.append((block, level, part, 0, 0, [_pack(x) for x in answer]))

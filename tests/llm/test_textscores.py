@@ -119,3 +119,13 @@ def test_words_are_found_after_their_context_only():
     found = level.find(*(np.array(x, np.uint64) for x in zip(*asked, strict=True)))
     place = {pair: i for i, pair in enumerate(pairs)}
     assert found.tolist() == [place.get(pair, -1) for pair in asked]
+
+
+def test_ascending_numbers_are_packed_as_steps():
+    rng = np.random.default_rng(4)
+    hashes = np.sort(rng.integers(0, (1 << 64) - 1, 100_000, np.uint64, endpoint=True))
+    packed = textscores._pack(hashes)
+    assert len(packed) < 7 * len(hashes)
+    assert (textscores._unpack(packed, np.uint64) == hashes).all()
+    for values in ([], [5], [-3, -3, 9], [7, 2, 900]):
+        assert textscores._unpack(textscores._pack(np.array(values, np.int64))).tolist() == values
