@@ -196,25 +196,35 @@ def run_lexicon_score_changes(spark: SparkSession, root: str) -> DataFrame:
     return score_changes(pages_source.entries(_pages(spark, root)))
 
 
+#: Messages and words that one task joins.
+TASK_WORDS = 250_000
+
+
 def message_scores(log: DataFrame, word_list: DataFrame) -> DataFrame:
     """Per log row with a message: tokens, scored tokens and their mean score.
 
     Rows are numbered, so that repeated rows stay separate, and stored, so that
     the numbers hold. Only numbers and words are joined. A frequent word is
     looked up once per few thousand rows, so that no task gets all of its rows.
+    A longer log is dealt over more tasks, not over larger ones.
     """
     work_root(log.sparkSession)
     rows = log.where(F.col("message").isNotNull()).select(
         "date", "telnumber", "message", F.monotonically_increasing_id().alias("_row"),
         word_tokens("message").alias("_tokens"),
     ).checkpoint()
+    tasks = 1 + (rows.agg(F.sum(F.size("_tokens") + 1)).first()[0] or 0) // TASK_WORDS
     words = rows.select("_row", F.shiftright("_row", 12).alias("_part"), F.explode("_tokens").alias("word"))
-    scores = words.select("_part", "word").distinct().join(word_list.select("word", "happs"), "word")
-    sums = words.join(scores, ["_part", "word"]).groupBy("_row").agg(
+    # Merged, as Spark takes the words to be as small as the compressed log and would copy them all to every task.
+    different = words.select("_part", "word").distinct().hint("merge")
+    scores = different.join(word_list.select("word", "happs"), "word")
+    dealt = words.repartition(tasks, "_part", "word").hint("merge")
+    found = dealt.join(scores.repartition(tasks, "_part", "word"), ["_part", "word"])
+    sums = found.repartition(tasks, "_row").groupBy("_row").agg(
         F.count("happs").alias("scored"), F.sum("happs").alias("happs_sum")
     )
     scored = F.coalesce("scored", F.lit(0))
-    return rows.join(sums, "_row", "left").select(
+    return rows.repartition(tasks, "_row").join(sums, "_row", "left").select(
         "date", "telnumber", "message", F.size("_tokens").cast("long").alias("tokens"), scored.alias("scored"),
         "happs_sum", F.when(scored > 0, F.col("happs_sum") / scored).alias("happiness"),
     )

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tallystream.plans import lexicon as lx
 from tallystream.sources import lexicon as src
@@ -310,3 +311,20 @@ def test_messages_are_scored_without_grouping_their_texts(spark):
     assert "message#" not in _grouped(scored)
     got = sorted(tuple(r) for r in scored.drop("happs_sum").collect())
     assert [r[2:] for r in got] == [("Good bad new", 3, 2, 5.0)] * 2 + [("?", 0, 0, None)]
+
+
+def test_a_longer_log_is_scored_by_more_tasks(spark, tmp_path):
+    """No task joins more of the words as the log grows, however well the stored log is packed."""
+    log = spark.range(400_000).selectExpr("id AS date", "'+1' AS telnumber", "'good bad good' AS message")
+    log.write.parquet(f"{tmp_path}/log")
+    words = spark.createDataFrame([("good", 8.0), ("bad", 2.0)], "word string, happs double")
+    scored = lx.message_scores(spark.read.parquet(f"{tmp_path}/log"), words)
+    per_task = [r["count"] for r in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400_000
+    assert max(per_task) < 100_000
+    assert "BuildLeft" not in _plan(scored)
+    assert scored.where("tokens = 3 AND scored = 3 AND happiness = 6").count() == 400_000
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
