@@ -30,7 +30,7 @@ TOKENIZER = "word_bpe_49k.json"
 END = 2
 #: Characters of text in one stored run.
 RUN_CHARS = 8_000_000
-#: Bytes of strings and ids that a task remembers, and strings that it encodes at once.
+#: Bytes of strings and ids that a Python process remembers, and strings that it encodes at once.
 REMEMBERED, AT_ONCE = 32_000_000, 10_000
 STORED = "part int, before long, doc_ids array<long>, sizes array<long>, words binary, blocks array<int>, checksums array<long>"
 
@@ -69,10 +69,12 @@ class WordTokenizer:
         words, ends = pc.list_flatten(split).dictionary_encode(), split.offsets.to_numpy()
         if self.known.nbytes + self.ids.nbytes > REMEMBERED:
             self._forget()
-        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self.known)))
-        if len(new):
-            self._learn(new)
-        place = pc.index_in(words.dictionary, self.known).to_numpy()[words.indices.to_numpy()]
+        places = pc.fill_null(pc.index_in(words.dictionary, self.known), -1).to_numpy().copy()
+        new = places < 0
+        if new.any():
+            places[new] = len(self.known) + np.arange(np.count_nonzero(new))
+            self._learn(words.dictionary.filter(pa.array(new)))
+        place = places[words.indices.to_numpy()]
         start, size = self.ends[place], self.ends[place + 1] - self.ends[place]
         before = np.append(0, np.cumsum(size))
         ids = self.ids[np.repeat(start - before[:-1], size) + np.arange(before[-1])]
@@ -89,9 +91,13 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int = END) ->
     Rows without an id come first. A null or empty text is the end id alone.
     """
     ship_code()
+    # Every Python process has its own copy and keeps it from task to task, with the words it has learnt.
+    kept = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, before, part = WordTokenizer(tokenizer), 0, TaskContext.get().partitionId()
+        if not kept.value:
+            kept.value["words"] = WordTokenizer(tokenizer)
+        words, before, part = kept.value["words"], 0, TaskContext.get().partitionId()
         for batch in batches:
             for at, texts in chunks(batch.column("text"), RUN_CHARS):
                 ids = [np.append(x, np.uint32(end)) for x in words.encode(texts)]

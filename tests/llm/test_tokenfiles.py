@@ -90,6 +90,27 @@ def test_remembered_words_take_little_memory():
     assert held < 80 * n
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs TOKENIZER_DIR")
+def test_learnt_words_are_kept_from_task_to_task(spark, tmp_path, monkeypatch):
+    class Logged(tokenfiles.WordTokenizer):
+        def __init__(self, path):
+            super().__init__(path)
+            (tmp_path / f"loaded-{os.getpid()}-{random.random()}").touch()
+
+    monkeypatch.setattr(tokenfiles, "WordTokenizer", Logged)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        docs = spark.range(800).selectExpr("id AS doc_id", "concat('some words ', id) AS text")
+        tokenfiles.write_tokens(docs, TOKENIZER, f"{tmp_path}/tokens")
+    finally:
+        spark.conf.set(coalesce, before)
+    tasks = spark.read.parquet(f"{tmp_path}/tokens").select("part").distinct().count()
+    assert tasks == 8
+    assert 1 <= len(list(tmp_path.glob("loaded-*"))) < tasks
+
+
 def test_blocks_are_long_enough_to_learn_a_passage():
     """Ids that repeat after 700 others are mostly predicted, and take far less than 16 bits each."""
     ids = np.tile(np.random.default_rng(3).permutation(700), 40).astype(np.uint32)
