@@ -1,12 +1,12 @@
 """Adaptive range coder for token ids, run over many blocks side by side.
 
 A stream is cut into blocks of ``BLOCK`` ids. Every block starts from the same
-empty model and carries its own checksum, so it can be read alone. The next id
-is predicted from the last two ids (order 2), from the last one (order 1) and
-from how often each group of 256 ids has occurred (order 0). The three are mixed
-by how well each has done so far in the block, and the mixture's share for the
-id narrows the range of an arithmetic coder. Numpy handles step i of all blocks
-at once.
+model and carries its own checksum, so it can be read alone. The next id is
+predicted from the last two ids (order 2), from the last one (order 1) and from
+how often each id occurs in the stream (order 0, stored once ahead of the
+blocks). The three are mixed by how well the first two have done so far in the
+block, and the mixture's share for the id narrows the range of an arithmetic
+coder. Numpy handles step i of all blocks at once.
 """
 
 from __future__ import annotations
@@ -20,97 +20,90 @@ BLOCK = 2048
 #: Ids must be below this.
 MAX_IDS = 1 << 16
 _SLOTS = 1024
-_ONE = 4096
-_REFRESH = 128
-_U = np.uint64
-_LOW32 = _U((1 << 32) - 1)
+#: Chances are parts of ``_ONE`` and stay ``_LEAST`` away from its ends, so that every id keeps a share.
+_ONE, _LEAST = 4096, 64
+#: Shares of order 0 add up to ``2**_UNIT``.
+_UNIT = 19
+#: A range has 63 bits. Once it is below this, 32 bits of the code are final.
+_SMALL = 1 << 31
+_WHOLE, _WORD = (1 << 63) - 1, (1 << 32) - 1
+#: A slot holds a guess and, in its last three bits, the trust in it. By trust, first for
+#: misses and then for hits: what to add to the slot, and where its chance moves.
+_STEP = np.array([0, 0, -1, -2, -2, -3, -3, -4, 1, 1, 1, 1, 1, 1, 1, 0], np.int32)
+_AIM = np.repeat([_LEAST, _ONE - _LEAST], 8)
 
 
 class Coded(NamedTuple):
-    """Blocks' coded 16-bit words, one after the other, with sizes and checksums."""
+    """Blocks' coded 32-bit words, one after the other, with sizes and checksums, and all ids' shares."""
 
     words: bytes
     sizes: list[int]
     checksums: list[int]
+    shares: bytes
+
+
+def _shares(ids: np.ndarray) -> np.ndarray:
+    """Each id's part of ``2**_UNIT`` by how often it occurs; at least 1 if it does."""
+    counts = np.bincount(ids, minlength=MAX_IDS)
+    seen = counts > 0
+    spare = (1 << _UNIT) - np.count_nonzero(seen)
+    shares = seen + counts * spare // len(ids)
+    shares[counts.argmax()] += (1 << _UNIT) - shares.sum()
+    return shares
 
 
 class _Model:
-    """Predictions for the next id of every block.
+    """Predictions for the next id of every block, those of order 2 in the first row and of order 1 in the second.
 
-    All tables are flat; a block's part of one starts at its offset.
+    Tables are flat. A slot's entries for all blocks stand side by side, as many blocks
+    use the same few slots most.
     """
 
-    def __init__(self, blocks: int) -> None:
-        lane = np.arange(blocks)
-        self.at_slots, self.at_states, self.at_groups = lane * _SLOTS, lane * 8, lane * 256
-        self.guess = [np.zeros(blocks * _SLOTS, np.int32) for _ in range(2)]
-        self.trust = [np.zeros(blocks * _SLOTS, np.int8) for _ in range(2)]
-        self.chance = [np.full(blocks * 8, _ONE // 4, np.int32) for _ in range(2)]
-        self.counts = np.zeros(blocks * 256, np.int64)
-        self.before = self.last = np.zeros(blocks, np.int64)
-        self.step = 0
-        self._look()
-
-    def _look(self) -> None:
-        if self.step % _REFRESH == 0:
-            shares = 1 + self.counts.reshape(-1, 256) * (_ONE - 256) // max(self.step, 1)
-            shares[:, 0] += _ONE - shares.sum(axis=1)
-            self.below, self.shares = (np.cumsum(shares, axis=1) - shares).reshape(-1), shares.reshape(-1)
-        slots = ((self.before * 40503 + self.last * 97) & (_SLOTS - 1), self.last & (_SLOTS - 1))
-        self.slots = [self.at_slots + slot for slot in slots]
-        self.guesses = [g.take(slot) for g, slot in zip(self.guess, self.slots, strict=True)]
-        self.states = [t.take(slot) for t, slot in zip(self.trust, self.slots, strict=True)]
-        self.in_chance = [self.at_states + state for state in self.states]
-        self.chances = [c.take(at) for c, at in zip(self.chance, self.in_chance, strict=True)]
-        self.two = self.chances[0].astype(np.int64)
-        self.one = ((_ONE - self.two) * self.chances[1]) >> 12
+    def __init__(self, blocks: int, shares: np.ndarray) -> None:
+        self.shares, self.below = shares, np.cumsum(shares) - shares
+        self.blocks, self.at_slots = blocks, np.arange(blocks) + np.array([[0], [_SLOTS * blocks]])
+        self.at_chances = np.arange(2 * blocks).reshape(2, -1) * 8
+        self.entries = np.zeros(2 * blocks * _SLOTS, np.int32)
+        self.chances = np.full(2 * blocks * 8, _ONE // 4)
+        self.context = np.zeros((2, blocks), np.int64)
+        self.last = np.zeros(blocks, np.int64)
+
+    def look(self, size: np.ndarray) -> None:
+        """Divide ranges of this size among the predictions."""
+        self.slots = (self.context & (_SLOTS - 1)) * self.blocks + self.at_slots
+        self.found = self.entries.take(self.slots)
+        self.guesses = self.found >> 3
+        self.states = (self.found & 7).astype(np.int64)
+        self.places = self.at_chances + self.states
+        self.chance = self.chances.take(self.places)
+        two = self.chance[0]
+        one = ((_ONE - two) * self.chance[1] >> 12) * (self.guesses[0] != self.guesses[1])
+        unit = size >> 12
+        self.two, self.one = unit * two, unit * one
         self.rest = self.two + self.one
-        self.free = _ONE - self.rest
+        self.unit = unit * (_ONE - two - one) >> _UNIT
 
     def share(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of each id's part of ``2**32``."""
-        group = self.at_groups + (ids >> 8)
-        start, size = self.below.take(group), self.shares.take(group)
-        begin, part = (self.rest << 20) + self.free * ((start << 8) + (ids & 255) * size), self.free * size
-        self.is2, self.is1 = ids == self.guesses[0], ids == self.guesses[1]
-        only1 = self.is1 & ~self.is2 & (self.one > 0)
-        np.copyto(begin, self.two << 20, where=only1)
-        np.copyto(part, self.one << 20, where=only1)
-        np.copyto(begin, 0, where=self.is2)
-        np.copyto(part, self.two << 20, where=self.is2)
-        return begin.view(_U), part.view(_U)
-
-    def find(self, target: np.ndarray) -> np.ndarray:
-        """The id whose part holds ``target``."""
-        inner = (np.maximum(target - (self.rest << 20), 0) / self.free).astype(np.int64)
-        wanted, group = inner >> 8, self.at_groups.copy()
-        for bit in (128, 64, 32, 16, 8, 4, 2, 1):
-            group += bit * (self.below.take(group + bit) <= wanted)
-        low = ((inner - (self.below.take(group) << 8)) / self.shares.take(group)).astype(np.int64)
-        found, part = ((group - self.at_groups) << 8) + low, target >> 20
-        np.copyto(found, self.guesses[1], where=part < self.rest)
-        np.copyto(found, self.guesses[0], where=part < self.two)
-        return found
+        """Start and size of each id's part of its range."""
+        self.hits = ids.astype(np.int32) == self.guesses
+        is2, is1 = self.hits
+        start = self.rest + self.unit * self.below.take(ids)
+        size = self.unit * self.shares.take(ids)
+        np.copyto(start, self.two, where=is1)
+        np.copyto(size, self.one, where=is1)
+        np.copyto(start, 0, where=is2)
+        np.copyto(size, self.two, where=is2)
+        return start, size
 
     def update(self, ids: np.ndarray) -> None:
         """Learn the ids that ``share`` was last asked for."""
-        for order, hit in enumerate((self.is2, self.is1)):
-            slot, state, chance = self.slots[order], self.states[order], self.chances[order]
-            keep = hit | (state > 1)
-            self.chance[order][self.in_chance[order]] = chance + ((hit * np.int32(_ONE - 64) + np.int32(32) - chance) >> 4)
-            self.guess[order][slot] = np.where(keep, self.guesses[order], ids)
-            self.trust[order][slot] = np.where(hit, np.minimum(state + 1, 7), state >> 1)
-        self.counts[self.at_groups + (ids >> 8)] += 1
-        self.before, self.last = self.last, ids
-        self.step += 1
-        self._look()
-
-
-def _settled(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks whose top 16 bits are final, after shrinking ranges that grew too small."""
-    final = (low ^ (low + size)) < _U(1 << 48)
-    small = ~final & (size <= _LOW32)
-    return final | small, np.where(small, (~low + _U(1)) & _LOW32, size)
+        cases = self.states + (self.hits.astype(np.int64) << 3)
+        self.chances[self.places] = self.chance + (_AIM.take(cases) - self.chance >> 4)
+        entries = self.found + _STEP.take(cases)
+        np.copyto(entries, ids.astype(np.int32) << 3, where=cases < 2)
+        self.entries[self.slots] = entries
+        np.add(self.last * 567, ids, out=self.context[0])
+        self.context[1] = self.last = ids
 
 
 def encode(ids: np.ndarray) -> Coded:
@@ -120,34 +113,44 @@ def encode(ids: np.ndarray) -> Coded:
         raise ValueError(f"ids must be below {MAX_IDS}")
     blocks = -(-n // BLOCK)
     if not blocks:
-        return Coded(b"", [], [])
-    padded = np.zeros(blocks * BLOCK, np.int64)
+        return Coded(b"", [], [], b"")
+    padded = np.full(blocks * BLOCK, ids[-1], np.uint16)
     padded[:n] = ids
-    steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
-    model, lane = _Model(blocks), np.arange(blocks)
-    low, size = np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
-    width = 4 * BLOCK + 8
-    out, at = np.zeros(blocks * width, np.uint16), lane * width
-    for now in steps[: min(n, BLOCK)]:
-        start, part = model.share(now)
-        unit = size >> _U(32)
-        low, size = low + unit * start, unit * part
-        while True:
-            go, size = _settled(low, size)
-            if not go.any():
-                break
-            out[at] = (low >> _U(48)).astype(np.uint16)
-            at += go
-            shift = go.astype(_U) << _U(4)
-            low, size = low << shift, size << shift
+    steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)[:n]
+    shares = _shares(ids)
+    model = _Model(blocks, shares)
+    low, size = np.zeros(blocks, np.int64), np.full(blocks, _WHOLE)
+    width = BLOCK + 2
+    first = np.arange(blocks) * width
+    out, at = np.zeros(blocks * width, np.uint32), first.copy()
+    for now in steps:
+        now = now.astype(np.int64)
+        model.look(size)
+        start, size = model.share(now)
+        low += start
+        # The 64th bit is carried to the word before, and on while words run over.
+        over = at[low < 0]
+        while len(over):
+            over = over - 1
+            out[over] += 1
+            over = over[out[over] == 0]
+        low &= _WHOLE
+        go = np.flatnonzero(size < _SMALL)
+        top = low[go]
+        out[at[go]] = top >> 31
+        low[go] = (top << 32) & _WHOLE
+        size[go] <<= 32
+        at[go] += 1
         model.update(now)
-    for _ in range(4):
-        out[at] = (low >> _U(48)).astype(np.uint16)
-        at, low = at + 1, low << _U(16)
-    sizes = (at - lane * width).tolist()
-    words = b"".join(out[i * width : i * width + k].astype("<u2").tobytes() for i, k in enumerate(sizes))
+    out[at] = low >> 31
+    out[at + 1] = (low << 1) & _WORD
+    at += 2
+    sizes = at - first
+    used = np.arange(width) < sizes[:, None]
+    words = out.reshape(blocks, width)[used].astype("<u4").tobytes()
     raw = ids.astype("<u4")
-    return Coded(words, sizes, [zlib.crc32(raw[i : i + BLOCK]) for i in range(0, n, BLOCK)])
+    checksums = [zlib.crc32(raw[i : i + BLOCK]) for i in range(0, n, BLOCK)]
+    return Coded(words, sizes.tolist(), checksums, zlib.compress(shares.astype("<u4").tobytes(), 1))
 
 
 def decode(coded: Coded, n: int) -> np.ndarray:
@@ -156,29 +159,31 @@ def decode(coded: Coded, n: int) -> np.ndarray:
     if not blocks:
         return np.empty(0, np.uint32)
     ends = np.cumsum(coded.sizes)
-    words = np.append(np.frombuffer(coded.words, "<u2"), np.zeros(8, np.uint16)).astype(_U)
+    words = np.append(np.frombuffer(coded.words, "<u4"), np.zeros(2, np.uint32)).astype(np.int64)
     at = ends - coded.sizes
-    model, low, size = _Model(blocks), np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
-    code = np.zeros(blocks, _U)
-    for _ in range(4):
-        code, at = (code << _U(16)) | words[at], at + 1
-    steps = np.empty((min(n, BLOCK), blocks), np.uint32)
+    shares = np.frombuffer(zlib.decompress(coded.shares), "<u4").astype(np.int64)
+    ids_at = np.repeat(np.arange(MAX_IDS, dtype=np.uint16), shares)
+    model, size = _Model(blocks, shares), np.full(blocks, _WHOLE)
+    left = (words[at] << 31) + (words[at + 1] >> 1)
+    # The range has an odd number of bits, so later words are read one bit early.
+    words[1:] = ((words[:-1] & 1) << 31) + (words[1:] >> 1)
+    at += 2
+    steps = np.empty((min(n, BLOCK), blocks), np.uint16)
     for i in range(len(steps)):
-        unit = size >> _U(32)
-        target = np.minimum((code - low) // unit, _LOW32).astype(np.int64)
-        now = np.clip(model.find(target), 0, MAX_IDS - 1)
+        model.look(size)
+        place = (left - model.rest).view(np.uint64) // model.unit.view(np.uint64)
+        now = ids_at.take(place.view(np.int64), mode="clip").astype(np.int64)
+        np.copyto(now, model.guesses[1], where=left < model.rest)
+        np.copyto(now, model.guesses[0], where=left < model.two)
         steps[i] = now
-        start, part = model.share(now)
-        low, size = low + unit * start, unit * part
-        while True:
-            go, size = _settled(low, size)
-            if not go.any():
-                break
-            shift = go.astype(_U) << _U(4)
-            code = np.where(go, (code << _U(16)) | words[np.minimum(at, len(words) - 1)], code)
-            at, low, size = at + go, low << shift, size << shift
+        start, size = model.share(now)
+        left -= start
+        go = np.flatnonzero(size < _SMALL)
+        size[go] <<= 32
+        left[go] = (left[go] << 32) + words.take(at[go], mode="clip")
+        at[go] += 1
         model.update(now)
-    ids = np.ascontiguousarray(steps.T).reshape(-1)[:n]
+    ids = np.ascontiguousarray(steps.T).reshape(-1)[:n].astype(np.uint32)
     for i, checksum in enumerate(coded.checksums):
         if zlib.crc32(ids[i * BLOCK : (i + 1) * BLOCK].astype("<u4")) != checksum:
             raise ValueError(f"block {i} is damaged")

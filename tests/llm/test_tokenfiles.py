@@ -115,3 +115,18 @@ def test_blocks_are_long_enough_to_learn_a_passage():
     """Ids that repeat after 700 others are mostly predicted, and take far less than 16 bits each."""
     ids = np.tile(np.random.default_rng(3).permutation(700), 40).astype(np.uint32)
     assert len(rangecoder.encode(ids).words) < 0.8 * len(ids)
+
+
+def test_frequent_ids_take_few_bits():
+    """Sixteen ids in random order are worth four bits each."""
+    ids = np.random.default_rng(8).integers(500, 516, 20_000).astype(np.uint32)
+    assert len(rangecoder.encode(ids).words) < 0.7 * len(ids)
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs TOKENIZER_DIR")
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation():
+    library, words = Tokenizer.from_file(TOKENIZER), tokenfiles.WordTokenizer(TOKENIZER)
+    letters, marks = ["plum", "Plum", "PLUM", "\u00c9t\u00e9", "\u00e9t\u00e9", "don"], ["", ".", "...", "'", "?!", "|>"]
+    text = " ".join(map("".join, product(letters, marks)))
+    assert words.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(words.known) == 3 + len(marks)
